@@ -96,14 +96,15 @@ def app_region_funnel(enriched: DataFrame) -> DataFrame:
     return _dimension_report(enriched, [DAY, "provincename", "appid"])
 
 
-# (dimension, key1, key2) of the five per-dimension reports.
-ROLLUP_DIMENSIONS = (
-    ("app", F.col("appid"), F.col("appname")),
-    ("device", F.col("os"), F.col("device")),
-    ("network", F.col("networkmannerid").cast("string"), F.col("networkmannername")),
-    ("carrier", F.col("ispname"), F.lit(None).cast("string")),
-    ("channel", F.col("channelid"), F.lit(None).cast("string")),
-)
+def rollup_dimensions() -> list[tuple[str, Column, Column]]:
+    """(dimension, key1, key2) of the five per-dimension reports."""
+    return [
+        ("app", F.col("appid"), F.col("appname")),
+        ("device", F.col("os"), F.col("device")),
+        ("network", F.col("networkmannerid").cast("string"), F.col("networkmannername")),
+        ("carrier", F.col("ispname"), F.lit(None).cast("string")),
+        ("channel", F.col("channelid"), F.lit(None).cast("string")),
+    ]
 
 
 def funnel_dimension_rollup(enriched: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def funnel_dimension_rollup(enriched: DataFrame) -> DataFrame:
     """
     df = enriched.withColumn("os", os_label(F.col("client")))
     dims = F.array(*[F.struct(F.lit(n).alias("dimension"), k1.alias("key1"), k2.alias("key2"))
-                     for n, k1, k2 in ROLLUP_DIMENSIONS])
+                     for n, k1, k2 in rollup_dimensions()])
     cols = ["requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin",
             "adorderid", "adplatformproviderid", "adcreativeid", "winprice", "adpayment"]
     exploded = df.select(DAY, *cols, F.explode(dims).alias("_d")).select(

@@ -182,3 +182,18 @@ def tag_history_cells(counts: DataFrame, day: str) -> DataFrame:
     text = F.array_join(F.transform(items, lambda s: F.concat(s["tag"], F.lit(":"), s["n"].cast("string"))), ",")
     return (counts.groupBy("primary_id").agg(text.alias("tags"))
                   .select(F.col("primary_id").alias("user_id"), F.lit(day).cast("date").alias("day"), "tags"))
+
+
+def pivot_history(spark, root: str) -> DataFrame:
+    """The dated tag history wide: ``user_id`` and one ``dayYYYYMMDD`` column
+    per stored day (NULL where a user has no entry that day).  The day list
+    comes from the folder listing, so the pivot needs no extra scan."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from adlens.sources import tables as store
+    days = store.stored_days(spark, root, "day")
+    schema = StructType([StructField("user_id", StringType()), StructField("tags", StringType())])
+    hist = store.read_dated(spark, root, "day", schema)
+    labels = ["day" + d.replace("-", "") for d in days]
+    labelled = hist.withColumn("_label", F.concat(F.lit("day"), F.date_format("day", "yyyyMMdd")))
+    return labelled.groupBy("user_id").pivot("_label", labels).agg(F.first("tags"))

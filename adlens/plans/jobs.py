@@ -20,6 +20,7 @@ from adlens.operators import analytics, geo, identity, profiles, quality, report
 from adlens.operators import tags as tagging
 from adlens.plans.tables import bid_log, table
 from adlens.schema import DAY, LOG_SCHEMA
+from adlens.sources import exports, logs
 from adlens.sources import tables as store
 
 ENRICHED_VIEW = ["sessionid", "ip", "requestdate", "appname", "provincename", "cityname",
@@ -34,13 +35,19 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ ingest
 
+INGEST_VIEW = ["ip", "sessionid", "requestdate", "callbackdate", "appname", "device", "client", "iswin",
+               "winprice", "keywords", "sex", DAY]
+
+
 def ingest_json_log(spark: SparkSession, folder: str) -> DataFrame:
-    return bid_log(spark, folder)
+    """The landed log with defaults; the shown columns of all 90."""
+    return bid_log(spark, folder).select(*INGEST_VIEW)
 
 
 def identified_rows(spark: SparkSession, folder: str) -> DataFrame:
     from adlens.operators.tags import filter_identified_rows
-    return filter_identified_rows(bid_log(spark, folder))
+    return filter_identified_rows(bid_log(spark, folder)).select(
+        "sessionid", DAY, "imei", "mac", "idfa", "openudid", "androidid")
 
 
 def assign_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +60,9 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_events(bid_log(spark, folder))
+    """Copies are compared as landed, before empty defaults are filled in."""
+    session.tune(spark)
+    return quality.duplicate_events(logs.read_landed_log(spark, f"{folder.rstrip('/')}/bid_events.parquet"))
 
 
 def funnel_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,3 +408,116 @@ def daily_profiles_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     from adlens.plans import daily
     return daily.daily_run(spark, folder, RUN_DAY, session.run_dir(spark, "daily_run"))
+
+
+# --------------------------------------------------------------- delimited log
+
+LINES_VIEW = ["sessionid", "advertisersid", "requestmode", "adprice", "requestdate", "ip", "appname",
+              "provincename", "cityname", "winprice", "keywords", "mediatype"]
+
+
+def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.parse_delimited_lines(table(spark, folder, "bid_lines"))
+
+
+def lines_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the raw lines, write them partitioned by province and city, and
+    return the stored table read back."""
+    path = session.run_dir(spark, "lines_parquet")
+    logs.write_partitioned_log(parsed_lines(spark, folder), path, codec="zstd")
+    return logs.scan_partitioned_log(spark, path).select(*LINES_VIEW)
+
+
+def bid_lines_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.reject_delimited_lines(table(spark, folder, "bid_lines"))
+
+
+def extract_user_ids_basic(spark: SparkSession, folder: str) -> DataFrame:
+    return tagging.extract_user_ids(parsed_lines(spark, folder), tagging.BASIC_ID_ORDER).select(
+        "sessionid", "ids", "primary_id")
+
+
+def _sql_table(df: DataFrame, name: str) -> DataFrame:
+    """Append to a SQL table of the session catalog named for this run."""
+    path = session.run_dir(df.sparkSession, name)
+    table_name = f"{name}_{path.rsplit('-', 1)[-1]}"
+    return exports.append_to_table(df, table_name, path)
+
+
+def province_city_counts_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Append per province and city counts to a SQL table; returns the table."""
+    counts = reports.region_counts(parsed_lines(spark, folder), ["provincename", "cityname"], "ct")
+    return _sql_table(counts, "province_city_counts")
+
+
+def region_counts_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the counts as a JSON report folder and return it read back."""
+    counts = reports.region_counts(parsed_lines(spark, folder), ["provincename", "cityname"], "ct")
+    path = f"{session.run_dir(spark, 'region_counts_json')}/report"
+    exports.export_report_json(counts, path)
+    return spark.read.schema(counts.schema).json(path)
+
+
+def city_funnel_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """City funnel of the delimited log appended to a SQL table."""
+    rep = reports.city_funnel_basic(parsed_lines(spark, folder))
+    return _sql_table(rep, "city_funnel")
+
+
+def app_funnel_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """App funnel of the delimited log written as headerless CSV."""
+    apps = dicts.load_app_dictionary(table(spark, folder, "app_dictionary"))
+    rep = reports.app_funnel_basic(parsed_lines(spark, folder), apps)
+    path = session.run_dir(spark, "app_funnel_csv")
+    exports.export_report_csv(rep, path)
+    return spark.read.schema(rep.schema).csv(path)
+
+
+def trade_area_table_basic(spark: SparkSession, folder: str) -> DataFrame:
+    built = geo.build_trade_areas_basic(parsed_lines(spark, folder), table(spark, folder, "area_replies_jsonp"))
+    root = session.run_dir(spark, "trade_areas_basic")
+    store.write_version(built, root)
+    return store.read_latest(spark, root, built.schema)
+
+
+def tagged_basic(spark: SparkSession, folder: str) -> DataFrame:
+    log = parsed_lines(spark, folder)
+    areas = geo.build_trade_areas_basic(log, table(spark, folder, "area_replies_jsonp"))
+    apps = dicts.load_app_dictionary(table(spark, folder, "app_dictionary"))
+    stops = dicts.load_stop_words(table(spark, folder, "stop_words"))
+    return tagging.tag_events_basic(log, apps, stops, areas)
+
+
+def tag_events_basic(spark: SparkSession, folder: str) -> DataFrame:
+    return tagged_basic(spark, folder)
+
+
+def user_tag_counts_basic(spark: SparkSession, folder: str) -> DataFrame:
+    return tagging.user_tag_counts(tagged_basic(spark, folder))
+
+
+HISTORY_SCHEMA_FIELDS = (("user_id", "string"), ("tags", "string"))
+
+
+def _history_schema():
+    from pyspark.sql.types import StringType, StructField, StructType
+    return StructType([StructField(n, StringType()) for n, _ in HISTORY_SCHEMA_FIELDS])
+
+
+def _write_history(spark: SparkSession, folder: str, root: str, day: str) -> None:
+    cells = tagging.tag_history_cells(tagging.user_tag_counts(tagged_basic(spark, folder)), day)
+    store.write_dated(cells, root, "day")
+
+
+def tag_history_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the run day's tag counts per user in the dated history."""
+    root = session.run_dir(spark, "tag_history")
+    _write_history(spark, folder, root, RUN_DAY)
+    return store.read_dated(spark, root, "day", _history_schema(), days=[RUN_DAY]).select("user_id", "day", "tags")
+
+
+def tag_history_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """The history wide: one column per stored day."""
+    root = session.run_dir(spark, "tag_history")
+    _write_history(spark, folder, root, RUN_DAY)
+    return tagging.pivot_history(spark, root)

@@ -51,3 +51,10 @@ def read_bulk_documents(spark, path: str) -> DataFrame:
     """The (action, document) line pairs back as rows, in file order pairs."""
     lines = spark.read.text(path)
     return lines.select(F.col("value"))
+
+
+def append_to_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Append a report to the session catalog's SQL table ``name`` stored at
+    ``path`` (created on first use); returns the table."""
+    df.write.mode("append").format("parquet").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
