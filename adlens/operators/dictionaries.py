@@ -16,7 +16,11 @@ SMALL_ROWS = 5_000_000
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``."""
+    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``.
+
+    The frame is persisted first so the size check and the join share one
+    computation."""
+    df = df.persist()
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

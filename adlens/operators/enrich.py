@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ip import ip_number
 from adlens.functions.text import split_drop_trailing, strip_ws
-from adlens.operators.ranges import (DEFAULT_BROADCAST_ROWS, check_equal_starts_agree,
-                                     range_lookup)
+from adlens.operators.ranges import DEFAULT_BROADCAST_ROWS, range_lookup
 from adlens.schema import DAY
 
 UNKNOWN_PLACE = "未知国家"     # place given when an address is not found
@@ -41,11 +40,9 @@ def split_province_city(df: DataFrame, place: str = "place") -> DataFrame:
 def ip_region_lookup(ips: DataFrame, ranges: DataFrame, validate: bool = True,
                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Place and carrier of each ``ip`` row (``ip_num`` added if missing)."""
-    if validate:
-        check_equal_starts_agree(ranges)
     df = ips if "ip_num" in ips.columns else ips.withColumn("ip_num", ip_number(F.col("ip")))
     out = range_lookup(df, "ip_num", ranges.select("start_ip", "end_ip", "place", "carrier"),
-                       ["place", "carrier"], broadcast_rows=broadcast_rows)
+                       ["place", "carrier"], broadcast_rows=broadcast_rows, validate=validate)
     carrier = (F.when(F.col("place").isNull(), F.lit(UNKNOWN_CARRIER))
                .when(strip_ws(F.col("carrier")) == LOCAL_NETWORK_CARRIER, F.lit(LOCAL_NETWORK_LABEL))
                .otherwise(F.col("carrier")))
@@ -72,14 +69,12 @@ def enrich_log(log: DataFrame, ranges: DataFrame, blocks: DataFrame, validate: b
     shuffled.  A miss gives the unknown place for province and city and NULL
     coordinates.
     """
-    if validate:
-        check_equal_starts_agree(ranges)
     places = split_province_city(ranges.select("start_ip", "end_ip", "place"))
     places = places.select("start_ip", "end_ip",
                            F.col("provincename").alias("_prov"), F.col("cityname").alias("_city"))
     coords = blocks.select("start_ip", "end_ip", F.col("lat").alias("_lat"), F.col("long").alias("_long"))
     df = log.where(F.col("ip").isNotNull()).withColumn("_ipn", ip_number(F.col("ip")))
-    df = range_lookup(df, "_ipn", places, ["_prov", "_city"], broadcast_rows=broadcast_rows)
+    df = range_lookup(df, "_ipn", places, ["_prov", "_city"], broadcast_rows=broadcast_rows, validate=validate)
     df = range_lookup(df, "_ipn", coords, ["_lat", "_long"], broadcast_rows=broadcast_rows)
     replaced = {
         "provincename": F.coalesce(F.col("_prov"), F.lit(UNKNOWN_PLACE)),

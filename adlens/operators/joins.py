@@ -1,30 +1,24 @@
-"""Lookup joins against dimensions of unknown size."""
+"""Lookup joins against dimensions that grow with the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 5_000_000
 _NO_MATCH = "\u0001"
 
 
-def left_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
-                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def left_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
     """Left-join ``dim`` (unique on ``dim_key``) onto ``facts``.
 
-    A dimension within ``broadcast_rows`` rows (counted first) is broadcast and
-    the facts are not shuffled.  Otherwise both sides shuffle on the key; fact
-    rows with a NULL key, which can be most of them, get a spread-out key that
-    matches nothing, so they do not pile into one task.
+    No broadcast hint: adaptive execution measures the dimension at run time
+    and switches to a broadcast join when it is small.  If it stays a shuffle
+    join, fact rows with a NULL key (which can be most of them) get a
+    spread-out key that matches nothing, so they do not pile into one task.
     """
     other = [c for c in dim.columns if c != dim_key]
     d = dim.select(F.col(dim_key).alias("_dk"), *other)
-    if d.count() <= broadcast_rows:
-        j = facts.join(F.broadcast(d), facts[fact_key] == d["_dk"], "left")
-    else:
-        salted = F.coalesce(F.col(fact_key),
-                            F.concat(F.lit(_NO_MATCH), F.xxhash64(*[F.col(c) for c in facts.columns]).cast("string")))
-        f = facts.withColumn("_fk", salted)
-        j = f.join(d, f["_fk"] == d["_dk"], "left").drop("_fk")
-    return j.drop("_dk")
+    salted = F.coalesce(F.col(fact_key),
+                        F.concat(F.lit(_NO_MATCH), F.xxhash64(*[F.col(c) for c in facts.columns]).cast("string")))
+    f = facts.withColumn("_fk", salted)
+    return f.join(d, f["_fk"] == d["_dk"], "left").drop("_fk", "_dk")

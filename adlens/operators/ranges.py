@@ -10,9 +10,11 @@ addresses) they touch, so a lookup is an equi-join on ``number >> 16`` with
 a ``between`` residual that can match at most one row.  Disjointness bounds
 the listed rows by ranges + 65,536, whatever the range widths.
 
-The listed table is broadcast when its row count, checked before the join,
-is within ``broadcast_rows``; the fact side is then never shuffled.  Above
-that the distinct numbers are joined by shuffle and joined back.
+The listed table is prepared once (one window pass), persisted, and its row
+count taken in the same action that validates it; it is broadcast when that
+count is within ``broadcast_rows``, and the fact side is then never
+shuffled.  Above that the distinct numbers are joined by shuffle and joined
+back.
 """
 
 from __future__ import annotations
@@ -21,68 +23,82 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
-MAX_IP = (1 << 32) - 1
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def check_equal_starts_agree(ranges: DataFrame, start: str = "start_ip") -> None:
-    """Raise if two rows share a start but differ elsewhere."""
-    cols = [c for c in ranges.columns if c != start]
-    bad = (ranges.groupBy(start)
-           .agg(F.count_distinct(F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")).alias(c)
-                                           for c in cols])).alias("variants"))
-           .where(F.col("variants") > 1).limit(1).count())
-    if bad:
-        raise ValueError("range table has rows with equal start but different values")
+def _dedupe_with_next(ranges: DataFrame, start: str, end: str, payload: list[str]) -> DataFrame:
+    """Distinct starts with the next greater start in the same /16 block and a
+    flag for rows sharing a start but differing elsewhere; one shuffle."""
+    vals = [end, *payload]
+    r = ranges.withColumn("_blk", F.shiftright(F.col(start), BLOCK_BITS))
+    order = [F.col(start)] + [F.col(c).asc_nulls_first() for c in vals]
+    w = Window.partitionBy("_blk").orderBy(*order)
+    after = Window.partitionBy("_blk").orderBy(F.col(start)).rangeBetween(1, Window.unboundedFollowing)
+    prev = F.lag(F.struct(F.col(start), *[F.col(c) for c in vals])).over(w)
+    same_start = prev[start] == F.col(start)
+    differs = F.lit(False)
+    for c in vals:
+        differs = differs | ~prev[c].eqNullSafe(F.col(c))
+    r = r.select(start, *vals, "_blk",
+                 F.coalesce(same_start, F.lit(False)).alias("_repeat"),
+                 F.coalesce(same_start & differs, F.lit(False)).alias("_conflict"),
+                 F.min(start).over(after).alias("_next_in_blk"))
+    return r
 
 
-def effective_intervals(ranges: DataFrame, start: str = "start_ip", end: str = "end_ip") -> DataFrame:
-    """Distinct ranges with ``eff_end`` = min(end, next start - 1); rows whose
-    effective interval is empty are dropped.
+def prepare_ranges(ranges: DataFrame, payload: list[str], start: str = "start_ip", end: str = "end_ip",
+                   validate: bool = False) -> tuple[DataFrame, int]:
+    """The listed effective intervals (``_rblk``, ``_rs``, ``_re`` and
+    ``_p_<payload>``), persisted, and their row count.
 
-    The next start is found within each /16 block, and across blocks from the
-    per-block first starts (at most 65,536 rows, so that small window may
-    run in a single task).
+    With ``validate``, rows with equal start but different values raise.
+    The next start across blocks comes from per-block first starts (at most
+    65,536 rows, so that small window may run in a single task).
     """
-    r = ranges.dropDuplicates([start]).withColumn("_blk", F.shiftright(F.col(start), BLOCK_BITS))
-    within = Window.partitionBy("_blk").orderBy(start)
-    r = r.withColumn("_next_in_blk", F.lead(start).over(within))
+    r = _dedupe_with_next(ranges, start, end, payload)
     firsts = r.groupBy("_blk").agg(F.min(start).alias("_first"))
-    across = Window.orderBy("_blk")
-    nxt_blk = firsts.select("_blk", F.lead("_first").over(across).alias("_next_blk_first"))
-    r = r.join(nxt_blk, "_blk", "left")
+    nxt_blk = firsts.select("_blk", F.lead("_first").over(Window.orderBy("_blk")).alias("_next_blk_first"))
+    r = r.join(F.broadcast(nxt_blk), "_blk", "left")
     next_start = F.coalesce(F.col("_next_in_blk"), F.col("_next_blk_first"))
     eff_end = F.when(next_start.isNull(), F.col(end)).otherwise(F.least(F.col(end), next_start - 1))
-    return (r.withColumn("eff_end", eff_end)
-             .where(F.col("eff_end") >= F.col(start))
-             .drop("_blk", "_next_in_blk", "_next_blk_first"))
+    eff = r.withColumn("_re", eff_end)
+    listed = eff.select(
+        F.explode(F.when(~F.col("_repeat") & (F.col("_re") >= F.col(start)),
+                         F.sequence(F.shiftright(F.col(start), BLOCK_BITS), F.shiftright(F.col("_re"), BLOCK_BITS)))
+                   .otherwise(F.array().cast("array<bigint>"))).alias("_rblk"),
+        F.col(start).alias("_rs"), "_re", *[F.col(p).alias(f"_p_{p}") for p in payload], "_conflict")
+    # rows of a conflicting start list nothing, but keep a marker row for the check
+    marker = eff.where(F.col("_conflict")).select(
+        F.lit(None).cast("bigint").alias("_rblk"), F.col(start).alias("_rs"), "_re",
+        *[F.col(p).alias(f"_p_{p}") for p in payload], "_conflict")
+    listed = listed.unionByName(marker).persist()
+    stats = listed.agg(F.count(F.col("_rblk")).alias("n"), F.max(F.col("_conflict").cast("int")).alias("bad")).first()
+    if validate and (stats["bad"] or 0) > 0:
+        listed.unpersist()
+        raise ValueError("range table has rows with equal start but different values")
+    return listed.where(F.col("_rblk").isNotNull()).drop("_conflict"), int(stats["n"])
 
 
-def blocked_intervals(ranges: DataFrame, start: str = "start_ip", end: str = "end_ip") -> DataFrame:
-    """Effective intervals listed once per /16 block they touch (``_blk``)."""
-    eff = effective_intervals(ranges, start, end)
-    return eff.withColumn(
-        "_blk", F.explode(F.sequence(F.shiftright(F.col(start), BLOCK_BITS),
-                                     F.shiftright(F.col("eff_end"), BLOCK_BITS))))
+def check_equal_starts_agree(ranges: DataFrame, start: str = "start_ip") -> None:
+    """Raise if two rows share a start but differ elsewhere."""
+    cols = [c for c in ranges.columns if c not in (start, "end_ip")]
+    prepare_ranges(ranges, cols, start, validate=True)[0].unpersist()
 
 
 def range_lookup(facts: DataFrame, number_col: str, ranges: DataFrame, payload: list[str],
                  start: str = "start_ip", end: str = "end_ip",
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS, validate: bool = False) -> DataFrame:
     """Left-join ``payload`` columns of the matching range onto every fact row.
 
     A NULL number or a miss gives NULL payload.  Row count is preserved.
     """
-    listed = blocked_intervals(ranges.select(start, end, *payload), start, end).select(
-        F.col("_blk").alias("_rblk"), F.col(start).alias("_rs"), F.col("eff_end").alias("_re"),
-        *[F.col(p).alias(f"_p_{p}") for p in payload])
-    n_listed = listed.count()
+    listed, n_listed = prepare_ranges(ranges.select(start, end, *payload), payload, start, end, validate)
     key = F.col(number_col)
-    cond_cols = lambda f: ((F.shiftright(f[number_col], BLOCK_BITS) == F.col("_rblk"))
-                           & f[number_col].between(F.col("_rs"), F.col("_re")))
     renames = [F.col(f"_p_{p}").alias(p) for p in payload]
     if n_listed <= broadcast_rows:
-        joined = facts.join(F.broadcast(listed), cond_cols(facts), "left")
+        cond = ((F.shiftright(facts[number_col], BLOCK_BITS) == F.col("_rblk"))
+                & facts[number_col].between(F.col("_rs"), F.col("_re")))
+        joined = facts.join(F.broadcast(listed), cond, "left")
         return joined.select(*[facts[c] for c in facts.columns], *renames)
     # Large dimension: look up each distinct number once, then join back.
     keys = facts.select(key.alias("_num")).where(key.isNotNull()).distinct()
