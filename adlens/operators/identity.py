@@ -38,6 +38,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _norm(out, "x", "m")
 
 
+def _edge_stats(e: DataFrame) -> tuple:
+    row = e.agg(F.count(F.lit(1)).alias("n"),
+                F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+    return (row["n"], row["h"])
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(id, component)`` for every vertex; component = smallest id linked to it.
@@ -47,10 +53,13 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     """
     checkpoint_dir(edges.sparkSession)
     e = _norm(edges, src, dst).checkpoint(eager=True)
+    stats = _edge_stats(e)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        same = (nxt.count() == e.count()) and nxt.subtract(e).limit(1).count() == 0
-        e = nxt
+        nxt_stats = _edge_stats(nxt)
+        # cheap test first (count and hash sum); the exact set test only then
+        same = nxt_stats == stats and nxt.subtract(e).limit(1).count() == 0
+        e, stats = nxt, nxt_stats
         if same:
             break
     else:

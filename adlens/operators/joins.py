@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 5_000_000
 _NO_MATCH = "\u0001"
 
 
-def left_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
+def left_lookup(facts: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
+                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Left-join ``dim`` (unique on ``dim_key``) onto ``facts``.
 
-    No broadcast hint: adaptive execution measures the dimension at run time
-    and switches to a broadcast join when it is small.  If it stays a shuffle
-    join, fact rows with a NULL key (which can be most of them) get a
-    spread-out key that matches nothing, so they do not pile into one task.
+    The dimension is persisted and counted; within ``broadcast_rows`` it is
+    broadcast and the facts are not shuffled.  (A dimension derived from the
+    facts has no useful static size estimate, and waiting for adaptive
+    execution would shuffle the facts first.)  Above the limit both sides
+    shuffle on the key, and fact rows with a NULL key, which can be most of
+    them, get a spread-out key that matches nothing, so they do not pile into
+    one task.
     """
     other = [c for c in dim.columns if c != dim_key]
-    d = dim.select(F.col(dim_key).alias("_dk"), *other)
+    d = dim.select(F.col(dim_key).alias("_dk"), *other).persist()
+    if d.count() <= broadcast_rows:
+        return facts.join(F.broadcast(d), facts[fact_key] == d["_dk"], "left").drop("_dk")
     salted = F.coalesce(F.col(fact_key),
                         F.concat(F.lit(_NO_MATCH), F.xxhash64(*[F.col(c) for c in facts.columns]).cast("string")))
     f = facts.withColumn("_fk", salted)

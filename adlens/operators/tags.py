@@ -43,7 +43,9 @@ def filter_identified_rows(log: DataFrame) -> DataFrame:
 
 
 def _compact(items: list[Column]) -> Column:
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    """The non-NULL items in order (``array_except`` with [NULL] is
+    code-generated, unlike a lambda filter); items are distinct here."""
+    return F.array_except(F.array(*items), F.array(F.lit(None).cast("string")))
 
 
 def user_ids(columns: list[tuple[str, str]]) -> Column:
