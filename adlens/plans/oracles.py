@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 Each ``sql/<job>.sql`` computes what the job of that name returns, over
 views named after the input tables.  Files that use the enriched log start

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as the SQL (DuckDB)."""
+"""Every job with expected-result SQL returns the same rows as that SQL (DuckDB)."""
 
 from __future__ import annotations
 
