@@ -70,3 +70,17 @@ def carrier_share_by_province(enriched: DataFrame) -> DataFrame:
     counts = enriched.groupBy(DAY, "provincename", "ispname").agg(F.count(F.lit(1)).alias("events"))
     total = F.sum("events").over(Window.partitionBy(DAY, "provincename"))
     return counts.withColumn("share", F.col("events") / total)
+
+
+def id_type_coverage(log: DataFrame) -> DataFrame:
+    """Per landing day and device-id column: rows carrying a non-empty value
+    and their share of the day's rows.  One aggregation, then the fifteen sums
+    are unpivoted in-task."""
+    from adlens.functions.text import non_empty
+    from adlens.schema import ID_COLUMNS
+    sums = [F.sum(F.when(non_empty(F.col(c)), 1).otherwise(0)).cast("bigint").alias(c) for c in ID_COLUMNS]
+    per_day = log.groupBy(DAY).agg(F.count(F.lit(1)).alias("_rows"), *sums)
+    stacked = per_day.select(DAY, "_rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("id_type"), F.col(c).alias("events")) for c in ID_COLUMNS])).alias("_s"))
+    return stacked.select(DAY, "_s.id_type", "_s.events",
+                          (F.col("_s.events") / F.col("_rows")).alias("share"))

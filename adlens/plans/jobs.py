@@ -521,3 +521,7 @@ def tag_history_pivot(spark: SparkSession, folder: str) -> DataFrame:
     root = session.run_dir(spark, "tag_history")
     _write_history(spark, folder, root, RUN_DAY)
     return tagging.pivot_history(spark, root)
+
+
+def id_type_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.id_type_coverage(bid_log(spark, folder))
