@@ -79,10 +79,12 @@ def write_partitioned_log(log: DataFrame, path: str, codec: str = "snappy",
                           keys: tuple[str, ...] = ("provincename", "cityname")) -> str:
     """Write the typed log as Parquet partitioned by province then city.
 
-    Rows are clustered by the partition keys first so that each task writes
-    few folders.  The target must be a new folder; nothing is replaced.
+    Rows are range-partitioned on the keys and a row hash first, so each task
+    writes few folders and a hot province is split over several tasks.  The
+    target must be a new folder; nothing is replaced.
     """
-    (log.repartition(*keys)
+    from adlens.sources.tables import clustered
+    (clustered(log, list(keys))
         .write.mode("errorifexists")
         .option("compression", codec)
         .partitionBy(*keys)

@@ -40,6 +40,13 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Range-partition on the keys plus a hash of the whole row, keeping the
+    input's partition count; a hot key spans several partitions."""
+    n = max(1, df.rdd.getNumPartitions())
+    return df.repartitionByRange(n, *[F.col(k) for k in keys], F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 # ---------------------------------------------------------------- keyed tables
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -118,13 +125,14 @@ def stored_days(spark: SparkSession, root: str, day_col: str) -> list[str]:
 def write_dated(df: DataFrame, root: str, day_col: str) -> int:
     """Add a run holding every day present in ``df``; returns the run number.
 
-    Rows are clustered by day so each task writes few folders.
+    Rows are range-partitioned on (day, row hash): each task writes few day
+    folders, and a large day is split over many tasks by the sampled bounds.
     """
     spark = df.sparkSession
     runs = _runs(spark, root, day_col)
     run = 1 + max((max(v) for v in runs.values()), default=0)
-    (df.withColumn("run", F.lit(run))
-       .repartition(day_col)
+    (clustered(df, [day_col])
+       .withColumn("run", F.lit(run))
        .write.mode("append")
        .partitionBy(day_col, "run")
        .parquet(root))
