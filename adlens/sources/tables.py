@@ -41,9 +41,10 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Range-partition on the keys plus a hash of the whole row, keeping the
-    input's partition count; a hot key spans several partitions."""
-    n = max(1, df.rdd.getNumPartitions())
+    """Range-partition on the keys plus a hash of the whole row into
+    ``spark.sql.shuffle.partitions`` parts; the sampled bounds split a hot key
+    over several partitions while each partition holds few keys."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *[F.col(k) for k in keys], F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
@@ -125,14 +126,14 @@ def stored_days(spark: SparkSession, root: str, day_col: str) -> list[str]:
 def write_dated(df: DataFrame, root: str, day_col: str) -> int:
     """Add a run holding every day present in ``df``; returns the run number.
 
-    Rows are range-partitioned on (day, row hash): each task writes few day
-    folders, and a large day is split over many tasks by the sampled bounds.
+    No shuffle: each task writes its own rows into their day folders.  Landed
+    input is already sliced by day, so a task touches few days, and a large
+    day is written by as many tasks as read it.
     """
     spark = df.sparkSession
     runs = _runs(spark, root, day_col)
     run = 1 + max((max(v) for v in runs.values()), default=0)
-    (clustered(df, [day_col])
-       .withColumn("run", F.lit(run))
+    (df.withColumn("run", F.lit(run))
        .write.mode("append")
        .partitionBy(day_col, "run")
        .parquet(root))
