@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import exact_dedup, language_id, mixing, token_count
+from adlens.llm import exact_dedup, language_id, license_scan, mixing, token_count
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +44,19 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, and whether they exceed a 4,096-token context."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_count.count_tokens(_documents(spark, folder).select("doc_id", "text"), model)
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names, and where the fixed phrases stand."""
+    found = license_scan.scan(_documents(spark, folder).select("doc_id", "text"))
+    fixed = found.select("doc_id", "n_words", "licenses", F.filter("licenses", lambda d: d["fixed"]).alias("fixed"))
+
+    def labels(column: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(column)["label"])), ",")
+
+    strength = F.coalesce(F.array_max(F.col("licenses")["strength"]), F.lit(0))
+    return fixed.select("doc_id", "n_words", F.size("fixed").cast("bigint").alias("n_base"),
+                        F.array_min(F.col("fixed")["first"]).cast("bigint").alias("first_word"),
+                        F.array_max(F.col("fixed")["first"]).cast("bigint").alias("last_word"),
+                        labels("fixed").alias("base_labels"), labels("licenses").alias("labels"),
+                        (strength / 5.0).alias("score"))
