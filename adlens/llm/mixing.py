@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 #: Documents that one task puts in order, about.
 GROUP_ROWS = 200_000
-#: White space between words, as ``translate`` takes it.
-SPACES = "\t\n\x0b\x0c\r"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count(text: str = "text") -> Column:
     """Words between white space; a null text has none."""
-    words = F.split(F.translate(F.coalesce(F.col(text), F.lit("")), SPACES, " " * len(SPACES)), " ")
-    return F.size(F.array_remove(words, "")).cast("bigint")
+    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
+    return F.size(words).cast("bigint")
 
 
 def share_targets(sizes: DataFrame, share: float, most: float) -> DataFrame:

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import exact_dedup, language_id, license_scan, mixing, token_count
+from adlens.llm import (cotraining, exact_dedup, language_id, license_scan, mixing, packing, quality_rules,
+                        token_count)
+from adlens.llm.stored import stored
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +62,30 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_max(F.col("fixed")["first"]).cast("bigint").alias("last_word"),
                         labels("fixed").alias("base_labels"), labels("licenses").alias("labels"),
                         (strength / 5.0).alias("score"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, and whether the learned rules keep it."""
+    statistics = stored(quality_rules.text_statistics(_documents(spark, folder).select("doc_id", "text")),
+                        "text_statistics")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (F.col("quality") == 0).alias("poor"))
+    rules = quality_rules.learn(statistics.join(labels, "doc_id"))
+    return quality_rules.judge(statistics, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document goes in training sequences of 4,096 words."""
+    text = F.coalesce("text", F.lit(""))
+    same = F.xxhash64(F.regexp_replace(F.lower(text), r"[\x20\x09-\x0D]+", " "))
+    docs = _documents(spark, folder).select("doc_id", "source", same.alias("cluster"), mixing.word_count().alias("size"))
+    return packing.pack(docs)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by its text and by its metadata, and both together."""
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("good"))
+    metadata = cotraining.metadata_slots(["source", "lang"], "n_chars")
+    model = cotraining.fit_on_sample(docs.join(labels, "doc_id", "left"), "good", metadata)
+    return cotraining.score(docs, model, metadata).drop("source", "lang", "n_chars")
