@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import (cotraining, exact_dedup, language_id, license_scan, mixing, packing, quality_rules,
-                        token_count)
+from adlens.llm import (cotraining, exact_dedup, language_id, license_scan, mixing, packing, personal_data,
+                        quality_rules, token_count)
 from adlens.llm.stored import stored
 
 
@@ -89,3 +89,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     metadata = cotraining.metadata_slots(["source", "lang"], "n_chars")
     model = cotraining.fit_on_sample(docs.join(labels, "doc_id", "left"), "good", metadata)
     return cotraining.score(docs, model, metadata).drop("source", "lang", "n_chars")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each kind."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_on_sample(docs))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
