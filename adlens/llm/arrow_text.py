@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once; a longer single text is handled alone and whole.
 PIECE_BYTES = 2_000_000
+PIECE_ROWS = 8192
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -29,13 +30,15 @@ LOWER[0x41:0x5B] += 32
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a piece hold about ``PIECE_BYTES``."""
+    """Cut batches so that the texts of a piece hold about ``PIECE_BYTES``, and
+    a piece ``PIECE_ROWS`` at most."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         start = 0
         while start < batch.num_rows:
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + PIECE_BYTES, side="right")) - 1)
+            stop = min(stop, start + PIECE_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
 

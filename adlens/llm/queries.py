@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import (cotraining, exact_dedup, language_id, license_scan, mixing, packing, personal_data,
+from adlens.llm import (cotraining, exact_dedup, language_id, license_scan, mixing, near_dedup, packing, personal_data,
                         quality_rules, token_count)
 from adlens.llm.stored import stored
 
@@ -64,22 +64,30 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
                         (strength / 5.0).alias("score"))
 
 
+def judged(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Text statistics and verdicts for ``docs``, by rules learned from the labels."""
+    statistics = stored(quality_rules.text_statistics(docs.select("doc_id", "text")), "text_statistics")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (F.col("quality") == 0).alias("poor"))
+    return quality_rules.judge(statistics, quality_rules.learn(statistics.join(labels, "doc_id")))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics, and whether the learned rules keep it."""
-    statistics = stored(quality_rules.text_statistics(_documents(spark, folder).select("doc_id", "text")),
-                        "text_statistics")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (F.col("quality") == 0).alias("poor"))
-    rules = quality_rules.learn(statistics.join(labels, "doc_id"))
-    return quality_rules.judge(statistics, rules).select(
+    return judged(spark, _documents(spark, folder), folder).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Place documents in sequences of 4,096 words; texts that differ only in
+    case and white space are one duplicate cluster."""
+    plain = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+", " ")
+    return packing.pack(docs.select("doc_id", "source", F.xxhash64(plain).alias("cluster"),
+                                    mixing.word_count().alias("size")))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document goes in training sequences of 4,096 words."""
-    text = F.coalesce("text", F.lit(""))
-    same = F.xxhash64(F.regexp_replace(F.lower(text), r"[\x20\x09-\x0D]+", " "))
-    docs = _documents(spark, folder).select("doc_id", "source", same.alias("cluster"), mixing.word_count().alias("size"))
-    return packing.pack(docs)
+    return packed(_documents(spark, folder))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +114,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_dedup.near_duplicates(_documents(spark, folder), width=2)

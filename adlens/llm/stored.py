@@ -41,3 +41,13 @@ def maybe_member(df: DataFrame, key: Column, members: DataFrame, member_key: Col
     marked = df.withColumn("_slot", slot(key)).withColumn("_bit", bit(key)).join(F.broadcast(bits), "_slot", "left")
     found = F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, F.lit(False))
     return tuple(marked.where(test).select(*[F.col(f"`{c}`") for c in df.columns]) for test in (found, ~found))
+
+
+def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` isn't in the table ``dropped``.
+
+    Only rows that the filter can't clear take part in the join, so the others
+    don't move.  Rows with a null key stay.
+    """
+    maybe, clear = maybe_member(df, F.xxhash64(key), dropped, F.xxhash64(key))
+    return clear.unionByName(maybe.join(dropped.select(key), key, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns]))
