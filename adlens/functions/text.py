@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adlens.functions.nested import let
+
 # A plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_RE = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 # A 64-bit integer field: optional sign and decimal digits.
@@ -14,13 +16,13 @@ FLOAT_RE = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)$"
 
 
 def blank(c: Column) -> Column:
-    """True for NULL, empty or whitespace-only text."""
-    return c.isNull() | ~c.rlike(r"\S")
+    """True for NULL, empty or whitespace-only text (full-width spaces too)."""
+    return c.isNull() | ~c.rlike(r"(?U)\S")
 
 
 def present(c: Column) -> Column:
     """True for text with at least one non-whitespace character."""
-    return c.isNotNull() & c.rlike(r"\S")
+    return c.isNotNull() & c.rlike(r"(?U)\S")
 
 
 def non_empty(c: Column) -> Column:
@@ -48,9 +50,11 @@ def split_drop_trailing(c: Column, sep: str) -> Column:
 
     ``'a##b##'`` gives ``[a, b]`` and ``'##'`` gives ``[]``.
     """
-    trimmed = F.regexp_replace(c, f"({_quote(sep)})+$", "")
-    return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, _quote(sep), -1))
+    def cut(pieces: Column) -> Column:
+        filled = F.transform(pieces, lambda piece, i: F.when(piece != "", i + 1).otherwise(0))
+        return F.slice(pieces, 1, F.array_max(filled))
+
+    return let(F.split(c, _quote(sep), -1), cut)
 
 
 def _quote(sep: str) -> str:

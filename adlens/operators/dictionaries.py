@@ -10,18 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.text import non_empty, split_drop_trailing
+from adlens.operators.joins import sized_broadcast
 
 DICTIONARY_SEPARATOR = "##"
-SMALL_ROWS = 5_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``.
-
-    The frame is persisted first so the size check and the join share one
-    computation."""
-    df = df.persist()
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def load_pairs(lines: DataFrame, key: str, value: str, sep: str = DICTIONARY_SEPARATOR) -> DataFrame:

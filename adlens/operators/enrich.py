@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ip import ip_number
 from adlens.functions.text import split_drop_trailing, strip_ws
-from adlens.operators.ranges import DEFAULT_BROADCAST_ROWS, range_lookup
+from adlens.operators.joins import BROADCAST_BYTES
+from adlens.operators.ranges import range_lookup
 from adlens.schema import DAY
 
 UNKNOWN_PLACE = "未知国家"     # place given when an address is not found
@@ -38,11 +39,11 @@ def split_province_city(df: DataFrame, place: str = "place") -> DataFrame:
 
 
 def ip_region_lookup(ips: DataFrame, ranges: DataFrame, validate: bool = True,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     most_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Place and carrier of each ``ip`` row (``ip_num`` added if missing)."""
     df = ips if "ip_num" in ips.columns else ips.withColumn("ip_num", ip_number(F.col("ip")))
     out = range_lookup(df, "ip_num", ranges.select("start_ip", "end_ip", "place", "carrier"),
-                       ["place", "carrier"], broadcast_rows=broadcast_rows, validate=validate)
+                       ["place", "carrier"], most_bytes=most_bytes, validate=validate)
     carrier = (F.when(F.col("place").isNull(), F.lit(UNKNOWN_CARRIER))
                .when(strip_ws(F.col("carrier")) == LOCAL_NETWORK_CARRIER, F.lit(LOCAL_NETWORK_LABEL))
                .otherwise(F.col("carrier")))
@@ -51,16 +52,16 @@ def ip_region_lookup(ips: DataFrame, ranges: DataFrame, validate: bool = True,
 
 
 def ip_coordinate_lookup(ips: DataFrame, blocks: DataFrame,
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                         most_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``lat`` and ``long`` texts of each ``ip`` row from the coordinate
     database; NULL on a miss or an invalid address."""
     df = ips if "ip_num" in ips.columns else ips.withColumn("ip_num", ip_number(F.col("ip")))
     return range_lookup(df, "ip_num", blocks.select("start_ip", "end_ip", "lat", "long"),
-                        ["lat", "long"], broadcast_rows=broadcast_rows)
+                        ["lat", "long"], most_bytes=most_bytes)
 
 
 def enrich_log(log: DataFrame, ranges: DataFrame, blocks: DataFrame, validate: bool = True,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               most_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Drop rows without an ip and replace province, city, long and lat from
     the IP databases; every other column passes through in order.
 
@@ -74,8 +75,8 @@ def enrich_log(log: DataFrame, ranges: DataFrame, blocks: DataFrame, validate: b
                            F.col("provincename").alias("_prov"), F.col("cityname").alias("_city"))
     coords = blocks.select("start_ip", "end_ip", F.col("lat").alias("_lat"), F.col("long").alias("_long"))
     df = log.where(F.col("ip").isNotNull()).withColumn("_ipn", ip_number(F.col("ip")))
-    df = range_lookup(df, "_ipn", places, ["_prov", "_city"], broadcast_rows=broadcast_rows, validate=validate)
-    df = range_lookup(df, "_ipn", coords, ["_lat", "_long"], broadcast_rows=broadcast_rows)
+    df = range_lookup(df, "_ipn", places, ["_prov", "_city"], most_bytes=most_bytes, validate=validate)
+    df = range_lookup(df, "_ipn", coords, ["_lat", "_long"], most_bytes=most_bytes)
     replaced = {
         "provincename": F.coalesce(F.col("_prov"), F.lit(UNKNOWN_PLACE)),
         "cityname": F.coalesce(F.col("_city"), F.lit(UNKNOWN_PLACE)),

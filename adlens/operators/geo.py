@@ -100,7 +100,7 @@ def _cells_from_points(points: DataFrame, named: DataFrame, precision: int) -> D
     j = points.join(named, ["long", "lat"]).where(F.size("areas") > 0)
     j = add_geohash(with_numbers(j), "_lat", "_lon", "geohash", precision)
     return j.groupBy("geohash").agg(
-        F.min_by("areas", F.struct(F.col("_lon"), F.col("_lat"))).alias("areas"))
+        F.min_by("areas", F.struct("_lon", "_lat", "long", "lat")).alias("areas"))
 
 
 def build_trade_areas(log: DataFrame, replies: DataFrame, west: float = COLLECT_WEST,

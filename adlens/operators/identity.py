@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from adlens.session import checkpoint_dir
 
 MAX_ROUNDS = 100
+#: An id with more edges is a hub and never meets its edges in one task.  Beyond
+#: ``MOST_HUBS`` times as many edges the bound rises, so hubs stay that few.
+HUB_EDGES, MOST_HUBS = 100_000, 10_000
 
 
 def _norm(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -23,17 +26,33 @@ def _norm(df: DataFrame, x: str, y: str) -> DataFrame:
               .where(F.col("a") != F.col("b")).distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _with_least(rows: DataFrame, key: str, mins: DataFrame, edges: int, hub_edges: int) -> DataFrame:
+    """Join ``mins`` (``key``, ``m`` and its edge count ``n``) onto ``rows``.
+
+    The few hubs are broadcast, so their rows stay where they are; all other
+    ids are joined by a shuffle.
+    """
+    if edges <= hub_edges:
+        return rows.join(mins.drop("n"), key)
+    hubs = mins.where(F.col("n") > max(hub_edges, edges // MOST_HUBS)).select(
+        F.col(key).alias("_hub"), F.col("m").alias("_m"))
+    marked = rows.join(F.broadcast(hubs), F.col(key) == F.col("_hub"), "left")
+    hot = marked.where(F.col("_hub").isNotNull()).select(*rows.columns, F.col("_m").alias("m"))
+    rest = marked.where(F.col("_hub").isNull()).select(*rows.columns).join(mins.drop("n"), key)
+    return hot.unionByName(rest)
+
+
+def _large_star(e: DataFrame, edges: int, hub_edges: int) -> DataFrame:
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = sym.where(F.col("v") > F.col("u")).join(mins, "u").select("v", "m")
+    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    out = _with_least(sym.where(F.col("v") > F.col("u")), "u", mins, edges, hub_edges).select("v", "m")
     return _norm(out, "v", "m")
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("b").agg(F.min("a").alias("m"))
-    j = e.join(mins, "b")
+def _small_star(e: DataFrame, edges: int, hub_edges: int) -> DataFrame:
+    mins = e.groupBy("b").agg(F.min("a").alias("m"), F.count(F.lit(1)).alias("n"))
+    j = _with_least(e, "b", mins, edges, hub_edges)
     out = j.select(F.col("a").alias("x"), "m").unionByName(j.select(F.col("b").alias("x"), "m"))
     return _norm(out, "x", "m")
 
@@ -45,17 +64,20 @@ def _edge_stats(e: DataFrame) -> tuple:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS,
+                         hub_edges: int = HUB_EDGES) -> DataFrame:
     """``(id, component)`` for every vertex; component = smallest id linked to it.
 
     ``edges`` are undirected pairs; ``vertices`` (column ``id``) adds ids that
-    may have no edge.  Raises if ``max_rounds`` pass without convergence.
+    may have no edge.  Raises if ``max_rounds`` pass without convergence; the
+    rounds grow with the logarithm of the ids, so 100 suffice for any table.
+    An id with more than ``hub_edges`` edges is spread over many tasks.
     """
     checkpoint_dir(edges.sparkSession)
     e = _norm(edges, src, dst).checkpoint(eager=True)
     stats = _edge_stats(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        nxt = _small_star(_large_star(e, 2 * stats[0], hub_edges), 2 * stats[0], hub_edges).checkpoint(eager=True)
         nxt_stats = _edge_stats(nxt)
         # cheap test first (count and hash sum); the exact set test only then
         same = nxt_stats == stats and nxt.subtract(e).limit(1).count() == 0

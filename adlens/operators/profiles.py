@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.nested import let
 from adlens.operators.identity import connected_components, id_edges, id_vertices
 
 DECAY = 0.92
@@ -40,11 +41,10 @@ def _tag_entries(tags_text: Column) -> Column:
     pairs = F.transform(_items(tags_text), _pair)
     good = F.filter(pairs, lambda p: p["has_comma"] & p["v"].rlike(WEIGHT_RE))
     entries = F.transform(good, lambda p: F.struct(p["k"].alias("k"), p["v"].cast("double").alias("w")))
-    # keep an entry only if no later entry has the same tag
-    indexed = F.transform(entries, lambda e, i: F.struct(e["k"].alias("k"), e["w"].alias("w"), i.alias("i")))
-    return F.transform(
-        F.filter(indexed, lambda e: ~F.exists(indexed, lambda o: (o["k"] == e["k"]) & (o["i"] > e["i"]))),
-        lambda e: F.struct(e["k"].alias("key"), e["w"].alias("value")))
+    # in order of tag and place, the last of each tag stands before another tag
+    placed = F.array_sort(F.transform(entries, lambda e, i: F.struct(e["k"].alias("k"), i.alias("i"), e["w"].alias("w"))))
+    last = let(placed, lambda p: F.filter(p, lambda e, i: ~F.coalesce(F.get(p, i + 1)["k"] == e["k"], F.lit(False))))
+    return F.transform(last, lambda e: F.struct(e["k"].alias("key"), e["w"].alias("value")))
 
 
 def decode_profiles(stored: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@ addresses) they touch, so a lookup is an equi-join on ``number >> 16`` with
 a ``between`` residual that can match at most one row.  Disjointness bounds
 the listed rows by ranges + 65,536, whatever the range widths.
 
-The listed table is prepared once (one window pass), persisted, and its row
-count taken in the same action that validates it; it is broadcast when that
-count is within ``broadcast_rows``, and the fact side is then never
-shuffled.  Above that the distinct numbers are joined by shuffle and joined
+The listed table is prepared once (one window pass) and persisted; it is
+broadcast when its measured size is within ``most_bytes``, and the fact side is
+then never shuffled.  Above that the distinct numbers are joined by shuffle and joined
 back.
 """
 
@@ -22,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import BROADCAST_BYTES, cached_bytes
+
 BLOCK_BITS = 16
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def _dedupe_with_next(ranges: DataFrame, start: str, end: str, payload: list[str]) -> DataFrame:
@@ -47,9 +47,9 @@ def _dedupe_with_next(ranges: DataFrame, start: str, end: str, payload: list[str
 
 
 def prepare_ranges(ranges: DataFrame, payload: list[str], start: str = "start_ip", end: str = "end_ip",
-                   validate: bool = False) -> tuple[DataFrame, int]:
+                   validate: bool = False) -> DataFrame:
     """The listed effective intervals (``_rblk``, ``_rs``, ``_re`` and
-    ``_p_<payload>``), persisted, and their row count.
+    ``_p_<payload>``), persisted.
 
     With ``validate``, rows with equal start but different values raise.
     The next start across blocks comes from per-block first starts (at most
@@ -72,30 +72,29 @@ def prepare_ranges(ranges: DataFrame, payload: list[str], start: str = "start_ip
         F.lit(None).cast("bigint").alias("_rblk"), F.col(start).alias("_rs"), "_re",
         *[F.col(p).alias(f"_p_{p}") for p in payload], "_conflict")
     listed = listed.unionByName(marker).persist()
-    stats = listed.agg(F.count(F.col("_rblk")).alias("n"), F.max(F.col("_conflict").cast("int")).alias("bad")).first()
-    if validate and (stats["bad"] or 0) > 0:
+    if validate and listed.agg(F.max(F.col("_conflict").cast("int"))).first()[0]:
         listed.unpersist()
         raise ValueError("range table has rows with equal start but different values")
-    return listed.where(F.col("_rblk").isNotNull()).drop("_conflict"), int(stats["n"])
+    return listed.where(F.col("_rblk").isNotNull()).drop("_conflict")
 
 
 def check_equal_starts_agree(ranges: DataFrame, start: str = "start_ip") -> None:
     """Raise if two rows share a start but differ elsewhere."""
     cols = [c for c in ranges.columns if c not in (start, "end_ip")]
-    prepare_ranges(ranges, cols, start, validate=True)[0].unpersist()
+    prepare_ranges(ranges, cols, start, validate=True).unpersist()
 
 
 def range_lookup(facts: DataFrame, number_col: str, ranges: DataFrame, payload: list[str],
                  start: str = "start_ip", end: str = "end_ip",
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS, validate: bool = False) -> DataFrame:
+                 most_bytes: int = BROADCAST_BYTES, validate: bool = False) -> DataFrame:
     """Left-join ``payload`` columns of the matching range onto every fact row.
 
     A NULL number or a miss gives NULL payload.  Row count is preserved.
     """
-    listed, n_listed = prepare_ranges(ranges.select(start, end, *payload), payload, start, end, validate)
+    listed = prepare_ranges(ranges.select(start, end, *payload), payload, start, end, validate)
     key = F.col(number_col)
     renames = [F.col(f"_p_{p}").alias(p) for p in payload]
-    if n_listed <= broadcast_rows:
+    if cached_bytes(listed) <= most_bytes:
         cond = ((F.shiftright(facts[number_col], BLOCK_BITS) == F.col("_rblk"))
                 & facts[number_col].between(F.col("_rs"), F.col("_re")))
         joined = facts.join(F.broadcast(listed), cond, "left")

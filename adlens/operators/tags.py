@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.text import non_empty, present, strip_ws
-from adlens.operators.dictionaries import sized_broadcast
 from adlens.operators.geo import AREA_SEPARATOR, LOOKUP_WEST, trade_area_lookup
+from adlens.operators.joins import left_lookup, sized_broadcast
 from adlens.schema import ID_COLUMNS, ID_FAMILIES
 
 # Device-code fallbacks for an OS, network or carrier not in the dictionary.
@@ -28,7 +28,6 @@ BASIC_CARRIER_CODES = {"移动": "D00030001", "联通": "D00030002", "电信": "
 BASIC_ID_PREFIXES = (("imei", "IM"), ("idfa", "DF"), ("mac", "MC"), ("androidid", "AD"), ("openudid", "OU"))
 
 SEX_MALE, SEX_FEMALE = "SEX男", "SEX女"
-STOP_WORDS_MAX = 1_000_000
 
 
 def filter_identified_rows(log: DataFrame) -> DataFrame:
@@ -119,13 +118,13 @@ def tag_events(enriched: DataFrame, apps: DataFrame, codes: DataFrame, areas: Da
     return df.select(*keep, "log_day", "sessionid", "primary_id", "ids", tags.alias("tags"))
 
 
-def stop_word_array(stop_words: DataFrame, max_rows: int = STOP_WORDS_MAX) -> Column:
-    """The stop list as a literal array; its size is checked first."""
-    n = stop_words.count()
-    if n > max_rows:
-        raise ValueError(f"stop list has {n} entries, above {max_rows}")
-    words = [r[0] for r in stop_words.select("word").distinct().collect()]
-    return F.array(*[F.lit(w) for w in words]).cast("array<string>") if words else F.array().cast("array<string>")
+def keyword_tags(log: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``_keywords`` and ``keyword_tags`` for each distinct keyword text:
+    trimmed words of 3 to 8 characters that are not in the stop list."""
+    words = F.explode(F.array_distinct(F.transform(F.split(F.col("keywords"), r"\|", -1), lambda k: strip_ws(k))))
+    listed = log.select("keywords").distinct().select(F.col("keywords").alias("_keywords"), words.alias("word"))
+    return (listed.where(F.length("word").between(3, 8)).join(stop_words.select("word"), "word", "left_anti")
+            .groupBy("_keywords").agg(F.collect_list(F.concat(F.lit("K"), F.col("word"))).alias("keyword_tags")))
 
 
 def _basic_code(value: Column, table: dict, fallback: str) -> Column:
@@ -148,11 +147,9 @@ def tag_events_basic(log: DataFrame, apps: DataFrame, stop_words: DataFrame, are
     a = sized_broadcast(apps.select(F.col("appid").alias("_aid"), F.col("name").alias("_dict_app")))
     df = df.join(a, df["appid"] == a["_aid"], "left").drop("_aid")
     df = trade_area_lookup(df, areas, west=LOOKUP_WEST)
-    stops = stop_word_array(stop_words)
+    df = left_lookup(df, "keywords", keyword_tags(df, stop_words), "_keywords")
     app_name = F.when(non_empty(F.col("appname")), F.col("appname")).otherwise(F.col("_dict_app"))
-    words = F.transform(F.split(F.col("keywords"), r"\|", -1), lambda k: strip_ws(k))
-    words = F.filter(words, lambda k: (F.length(k) >= 3) & (F.length(k) <= 8) & ~F.array_contains(stops, k))
-    keyword_tags = F.transform(words, lambda k: F.concat(F.lit("K"), k))
+    words = F.coalesce(F.col("keyword_tags"), F.array().cast("array<string>"))
     area_tags = F.transform(F.coalesce(F.col("areas"), F.array().cast("array<string>")),
                             lambda x: F.concat(F.lit("BS"), x))
     singles = [
@@ -168,7 +165,7 @@ def tag_events_basic(log: DataFrame, apps: DataFrame, stop_words: DataFrame, are
         _tag("ZP", F.col("provincename"), non_empty(F.col("provincename"))),
         _tag("CP", F.col("cityname"), non_empty(F.col("cityname"))),
     ]
-    tags = F.array_sort(F.array_distinct(F.concat(_compact(singles), keyword_tags, area_tags)))
+    tags = F.array_sort(F.array_distinct(F.concat(_compact(singles), words, area_tags)))
     return df.select("sessionid", "primary_id", tags.alias("tags"))
 
 

@@ -42,6 +42,22 @@ def read_snapshot(spark: SparkSession, root: str, day: str) -> tuple[DataFrame,
     return tags, ids
 
 
+def history_before(spark: SparkSession, folder: str, root: str, day: str) -> tuple[DataFrame, DataFrame]:
+    """The profiles that day ``day`` starts from: the snapshot stored under
+    ``root`` for the day before, else the imported ``profile_history``."""
+    before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+    if before in stored_snapshots(spark, root):
+        return read_snapshot(spark, root, before)
+    decoded = profiles.decode_profiles(table(spark, folder, "profile_history"))
+    return (decoded.select("profile_id", SNAP, F.explode("tags").alias("tag", "weight")),
+            decoded.select("profile_id", F.explode("ids").alias("id")))
+
+
+def stored_snapshots(spark: SparkSession, root: str) -> set[str]:
+    """Days whose tags and ids are both stored."""
+    return set(store.stored_days(spark, f"{root}/tags", SNAP)) & set(store.stored_days(spark, f"{root}/ids", SNAP))
+
+
 def _days(first: dt.date, last: dt.date) -> list[str]:
     return [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
 
@@ -56,7 +72,7 @@ def backfill_profiles(tagged: DataFrame, root: str) -> DataFrame:
     if bounds["lo"] is None:
         return spark.createDataFrame([], TAGS_SCHEMA)
     days = _days(bounds["lo"], bounds["hi"])
-    done = set(store.stored_days(spark, f"{root}/tags", SNAP)) & set(store.stored_days(spark, f"{root}/ids", SNAP))
+    done = stored_snapshots(spark, root)
     prev = None
     for day in days:
         if day in done:
@@ -112,15 +128,13 @@ def daily_run(spark: SparkSession, folder: str, day: str, out_root: str) -> Data
     apps = dicts.load_app_dictionary(table(spark, folder, "app_dictionary"))
     codes = dicts.load_device_dictionary(table(spark, folder, "device_dictionary"))
     tagged = tagging.tag_events(ods, apps, codes, areas).checkpoint(eager=True)
-    decoded = profiles.decode_profiles(table(spark, folder, "profile_history"))
-    hist_tags = decoded.select("profile_id", SNAP, F.explode("tags").alias("tag", "weight"))
-    hist_ids = decoded.select("profile_id", F.explode("ids").alias("id"))
+    hist_tags, hist_ids = history_before(spark, folder, f"{out_root}/profiles", day)
     merged, pairs = profiles.daily_profiles(tagged, hist_tags, hist_ids, day)
     store_snapshot(merged, pairs, f"{out_root}/profiles", day)
     snap_tags, _ = read_snapshot(spark, f"{out_root}/profiles", day)
     outputs["profiles"] = snap_tags
 
-    docs_path = session.run_dir(spark, "documents") if out_root is None else f"{out_root}/documents/{day}"
+    docs_path = store.next_version_path(spark, f"{out_root}/documents/{day}")
     exports.write_bulk_documents(profiles.profile_documents(snap_tags.drop(SNAP)), docs_path)
     outputs["documents"] = spark.read.text(docs_path)
     outputs["enriched"] = ods

@@ -45,11 +45,21 @@ def ingest_json_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identified_rows(spark: SparkSession, folder: str) -> DataFrame:
-    from adlens.operators.tags import filter_identified_rows
-    return filter_identified_rows(bid_log(spark, folder)).select(
+    """Rows with a device id; the filter runs on the landed columns, so that
+    the Parquet reader applies it."""
+    landed = logs.read_landed_log(spark, f"{folder.rstrip('/')}/bid_events.parquet")
+    return logs.fill_log_defaults(tagging.filter_identified_rows(landed)).select(
         "sessionid", DAY, "imei", "mac", "idfa", "openudid", "androidid")
 
 
+def identified_devices(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
+    """``ids`` and ``primary_id`` of the rows that tagging keeps, from a scan of
+    the id columns alone; ``keep`` names further columns."""
+    landed = logs.read_landed_log(spark, f"{folder.rstrip('/')}/bid_events.parquet").where(F.col("ip").isNotNull())
+    known = logs.fill_log_defaults(tagging.filter_identified_rows(landed))
+    return tagging.extract_user_ids(known).select(*(keep or []), DAY, "ids", "primary_id")
+
+
 def assign_day(spark: SparkSession, folder: str) -> DataFrame:
     return quality.assign_day(bid_log(spark, folder)).select(
         "sessionid", DAY, "requestdate", "request_day", "day_label")
@@ -194,7 +204,12 @@ def carrier_share_by_province(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- geo
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "area_replies")
+    """The landed replies; their zoneless times are taken in the session's zone."""
+    return _with_instant(table(spark, folder, "area_replies"))
+
+
+def _with_instant(replies: DataFrame) -> DataFrame:
+    return replies.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
 
 
 def distinct_coordinates(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +225,7 @@ def extract_trade_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_trade_areas_jsonp(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.extract_trade_areas_jsonp(table(spark, folder, "area_replies_jsonp")).select(
+    return geo.extract_trade_areas_jsonp(_with_instant(table(spark, folder, "area_replies_jsonp"))).select(
         "long", "lat", "fetched_at", "status", "areas")
 
 
@@ -242,7 +257,9 @@ def _tag_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
     log = enriched(spark, folder)
     apps = dicts.load_app_dictionary(table(spark, folder, "app_dictionary"))
     codes = dicts.load_device_dictionary(table(spark, folder, "device_dictionary"))
-    areas = geo.build_trade_areas(log, _replies(spark, folder))
+    located = enr.enrich_log(bid_log(spark, folder).select("ip", "long", "lat", "provincename", "cityname"),
+                             table(spark, folder, "ip_ranges"), table(spark, folder, "ip_blocks"))
+    areas = geo.build_trade_areas(located, _replies(spark, folder))
     return log, apps, codes, areas
 
 
@@ -260,11 +277,11 @@ def top_tags_by_province(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def app_daily_devices(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.app_daily_devices(tagged_events(spark, folder, keep=["appid"]))
+    return analytics.app_daily_devices(identified_devices(spark, folder, ["appid"]))
 
 
 def approx_distinct_devices_by_app(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_distinct_devices_by_app(tagged_events(spark, folder, keep=["appid"]))
+    return analytics.approx_distinct_devices_by_app(identified_devices(spark, folder, ["appid"]))
 
 
 def keyword_tag_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,11 +302,11 @@ def winprice_quantiles_by_app(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- identity
 
 def resolve_identities(spark: SparkSession, folder: str) -> DataFrame:
-    return identity.resolve_identities(tagged_events(spark, folder))
+    return identity.resolve_identities(identified_devices(spark, folder))
 
 
 def resolve_identities_primary(spark: SparkSession, folder: str) -> DataFrame:
-    return identity.resolve_identities_primary(tagged_events(spark, folder))
+    return identity.resolve_identities_primary(identified_devices(spark, folder))
 
 
 def _tagged_and_mapping(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -301,17 +318,17 @@ def _tagged_and_mapping(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
 
 
 def identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    tagged, mapping = _tagged_and_mapping(spark, folder)
-    return identity.identity_groups(tagged, mapping)
+    rows = identified_devices(spark, folder)
+    return identity.identity_groups(rows, identity.resolve_identities(rows))
 
 
 def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    tagged, mapping = _tagged_and_mapping(spark, folder)
-    return identity.component_sizes(tagged, mapping)
+    rows = identified_devices(spark, folder)
+    return identity.component_sizes(rows, identity.resolve_identities(rows))
 
 
 def hub_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return identity.hub_ids(tagged_events(spark, folder), min_linked=100)
+    return identity.hub_ids(identified_devices(spark, folder), min_linked=100)
 
 
 # --------------------------------------------------------------- profiles
@@ -364,7 +381,7 @@ def daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
     _, _, merged, pairs = _daily(spark, folder)
     root = session.run_dir(spark, "profiles")
     daily.store_snapshot(merged, pairs, root, RUN_DAY)
-    return daily.read_snapshot(spark, root, RUN_DAY)[0]
+    return daily.read_snapshot(spark, root, RUN_DAY)[0].drop(daily.SNAP)
 
 
 def profile_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,17 +454,16 @@ def extract_user_ids_basic(spark: SparkSession, folder: str) -> DataFrame:
         "sessionid", "ids", "primary_id")
 
 
-def _sql_table(df: DataFrame, name: str) -> DataFrame:
-    """Append to a SQL table of the session catalog named for this run."""
+def _sql_table(df: DataFrame, name: str, sql_table: str | None) -> DataFrame:
+    """Append to the catalog's table ``sql_table``, or to a new one of this run."""
     path = session.run_dir(df.sparkSession, name)
-    table_name = f"{name}_{path.rsplit('-', 1)[-1]}"
-    return exports.append_to_table(df, table_name, path)
+    return exports.append_to_table(df, sql_table or f"{name}_{path.rsplit('-', 1)[-1]}", path)
 
 
-def province_city_counts_export(spark: SparkSession, folder: str) -> DataFrame:
+def province_city_counts_export(spark: SparkSession, folder: str, sql_table: str | None = None) -> DataFrame:
     """Append per province and city counts to a SQL table; returns the table."""
     counts = reports.region_counts(parsed_lines(spark, folder), ["provincename", "cityname"], "ct")
-    return _sql_table(counts, "province_city_counts")
+    return _sql_table(counts, "province_city_counts", sql_table)
 
 
 def region_counts_json_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,10 +474,10 @@ def region_counts_json_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(counts.schema).json(path)
 
 
-def city_funnel_basic(spark: SparkSession, folder: str) -> DataFrame:
+def city_funnel_basic(spark: SparkSession, folder: str, sql_table: str | None = None) -> DataFrame:
     """City funnel of the delimited log appended to a SQL table."""
     rep = reports.city_funnel_basic(parsed_lines(spark, folder))
-    return _sql_table(rep, "city_funnel")
+    return _sql_table(rep, "city_funnel", sql_table)
 
 
 def app_funnel_basic(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,7 +486,7 @@ def app_funnel_basic(spark: SparkSession, folder: str) -> DataFrame:
     rep = reports.app_funnel_basic(parsed_lines(spark, folder), apps)
     path = session.run_dir(spark, "app_funnel_csv")
     exports.export_report_csv(rep, path)
-    return spark.read.schema(rep.schema).csv(path)
+    return exports.read_report_csv(spark, path, rep.schema)
 
 
 def trade_area_table_basic(spark: SparkSession, folder: str) -> DataFrame:

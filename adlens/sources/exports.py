@@ -7,10 +7,11 @@ tables); nothing already stored is deleted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adlens.operators.profiles import bulk_lines
 
+CSV = {"header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def export_report_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                        string_type: str = "VARCHAR(1024)") -> None:
@@ -32,8 +33,14 @@ def read_jdbc(spark, url: str, table: str, properties: dict | None = None) -> Da
 
 
 def export_report_csv(df: DataFrame, path: str) -> None:
-    """Headerless comma-separated lines; counts stay integers."""
-    df.write.mode("errorifexists").option("header", "false").csv(path)
+    """Headerless comma-separated lines; counts stay integers and texts keep
+    their spaces, quotes and line breaks."""
+    df.write.mode("errorifexists").options(**CSV).csv(path)
+
+
+def read_report_csv(spark, path: str, schema) -> DataFrame:
+    """A report written by ``export_report_csv``."""
+    return spark.read.schema(schema).options(**CSV, multiLine="true").csv(path)
 
 
 def export_report_json(df: DataFrame, path: str) -> None:
@@ -48,9 +55,8 @@ def write_bulk_documents(docs: DataFrame, path: str) -> None:
 
 
 def read_bulk_documents(spark, path: str) -> DataFrame:
-    """The (action, document) line pairs back as rows, in file order pairs."""
-    lines = spark.read.text(path)
-    return lines.select(F.col("value"))
+    """The bulk-load text's lines, column ``value``."""
+    return spark.read.text(path)
 
 
 def append_to_table(df: DataFrame, name: str, path: str) -> DataFrame:

@@ -79,8 +79,8 @@ def write_partitioned_log(log: DataFrame, path: str, codec: str = "snappy",
                           keys: tuple[str, ...] = ("provincename", "cityname")) -> str:
     """Write the typed log as Parquet partitioned by province then city.
 
-    Rows are range-partitioned on the keys and a row hash first, so each task
-    writes few folders and a hot province is split over several tasks.  The
+    The rows of a city come together first, so each task writes few folders,
+    and a hot city is split over several tasks.  The
     target must be a new folder; nothing is replaced.
     """
     from adlens.sources.tables import clustered

@@ -18,7 +18,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,11 +41,9 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Range-partition on the keys plus a hash of the whole row into
-    ``spark.sql.shuffle.partitions`` parts; the sampled bounds split a hot key
-    over several partitions while each partition holds few keys."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k) for k in keys], F.xxhash64(*[F.col(c) for c in df.columns]))
+    """Bring the rows of a key together in partitions of even size; adaptive
+    execution merges small ones and splits a hot key over several."""
+    return df.hint("rebalance", *keys)
 
 
 # ---------------------------------------------------------------- keyed tables
@@ -64,16 +62,20 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     return f"{root}/version={v[-1]:08d}" if v else None
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the table at ``root``."""
-    spark = df.sparkSession
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Where the next version of the table at ``root`` goes."""
     v = _versions(spark, root)
     nxt = (v[-1] + 1) if v else 1
     # an uncommitted folder of an earlier failed attempt is skipped, not reused
     taken = {n for n in list_children(spark, root)}
     while f"version={nxt:08d}" in taken:
         nxt += 1
-    path = f"{root}/version={nxt:08d}"
+    return f"{root}/version={nxt:08d}"
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of the table at ``root``."""
+    path = next_version_path(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -98,15 +100,23 @@ def upsert_keyed(batch: DataFrame, root: str, keys: list[str]) -> str:
     """Every batch row plus every stored row whose key is not in the batch,
     written as a new version.  Applying the same batch again changes nothing."""
     spark = batch.sparkSession
-    require_unique(batch, keys)
-    old = read_latest(spark, root, batch.schema)
-    merged = old.join(batch.select(*keys), on=keys, how="left_anti").unionByName(batch)
-    return write_version(merged, root)
+    batch = batch.persist()  # three steps read it
+    try:
+        require_unique(batch, keys)
+        old = read_latest(spark, root, batch.schema)
+        fresh = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = [old[k].eqNullSafe(fresh[f"_{k}"]) for k in keys]
+        return write_version(old.join(fresh, same, "left_anti").unionByName(batch), root)
+    finally:
+        batch.unpersist()
 
 
 # ---------------------------------------------------------------- dated tables
 
-def _runs(spark: SparkSession, root: str, day_col: str) -> dict[str, list[int]]:
+def _runs(spark: SparkSession, root: str, day_col: str, finished_only: bool = True) -> dict[str, list[int]]:
+    """Runs of each stored day.  A run counts as finished once its mark exists
+    under ``_finished``, so one that died while writing hides no earlier run."""
+    complete = {int(name) for name in list_children(spark, f"{root}/_finished")}
     runs: dict[str, list[int]] = {}
     for day_dir in list_children(spark, root):
         m = re.fullmatch(rf"{re.escape(day_col)}=(.+)", day_dir)
@@ -114,7 +124,7 @@ def _runs(spark: SparkSession, root: str, day_col: str) -> dict[str, list[int]]:
             continue
         for run_dir in list_children(spark, f"{root}/{day_dir}"):
             r = re.fullmatch(r"run=(\d+)", run_dir)
-            if r:
+            if r and (int(r.group(1)) in complete or not finished_only):
                 runs.setdefault(m.group(1), []).append(int(r.group(1)))
     return runs
 
@@ -131,12 +141,14 @@ def write_dated(df: DataFrame, root: str, day_col: str) -> int:
     day is written by as many tasks as read it.
     """
     spark = df.sparkSession
-    runs = _runs(spark, root, day_col)
+    runs = _runs(spark, root, day_col, finished_only=False)
     run = 1 + max((max(v) for v in runs.values()), default=0)
     (df.withColumn("run", F.lit(run))
        .write.mode("append")
        .partitionBy(day_col, "run")
        .parquet(root))
+    fs, mark = _fs(spark, f"{root}/_finished/{run}")
+    fs.mkdirs(mark)
     return run
 
 
@@ -149,7 +161,7 @@ def read_dated(spark: SparkSession, root: str, day_col: str, schema: StructType,
     """
     runs = _runs(spark, root, day_col)
     wanted = sorted(runs) if days is None else [d for d in sorted(runs) if d in set(days)]
-    full = StructType(schema.fields).add(day_col, DateType()).add("run", IntegerType())
+    full = StructType([*schema.fields, StructField(day_col, DateType()), StructField("run", IntegerType())])
     if not wanted:
         return spark.createDataFrame([], full).drop("run")
     paths = [f"{root}/{day_col}={d}/run={max(runs[d])}" for d in wanted]

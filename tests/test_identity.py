@@ -74,3 +74,12 @@ def test_hub_ids_brute_force(spark):
             linked.setdefault(i, set()).update(x for x in ids if x != i)
     want = {(i, len(v), rows[i]) for i, v in linked.items() if len(v) >= 10}
     assert got == want
+
+
+def test_a_hub_joins_like_any_other_id(spark):
+    rng = random.Random(4)
+    pairs = [(0, i) for i in range(1, 300)] + [(rng.randrange(300, 900), rng.randrange(300, 900)) for _ in range(400)]
+    edges = spark.createDataFrame([(f"{a:04d}", f"{b:04d}") for a, b in pairs], "src string, dst string")
+    plain = sorted(connected_components(edges).collect())
+    assert sorted(connected_components(edges, hub_edges=20).collect()) == plain
+    assert {r.component for r in plain if r.id < "0300"} == {"0000"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from adlens.plans import jobs
@@ -23,5 +25,11 @@ def test_no_nested_loops_or_python(spark, sf0001, name):
 
 
 def test_identified_filter_reaches_the_scan(spark, sf0001):
-    plan = _plan(jobs.identified_rows(spark, sf0001))
-    assert "PushedFilters" in plan and "imei" in plan.split("PushedFilters")[1][:2000]
+    pushed = re.search(r"PushedFilters: \[([^\]]*)", _plan(jobs.identified_rows(spark, sf0001)))[1]
+    assert "imei" in pushed and "idfa" in pushed
+
+
+@pytest.mark.parametrize("name", ["identified_devices", "app_daily_devices"])
+def test_device_queries_scan_ids_only(spark, sf0001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    assert "Join" not in plan and "keywords" not in plan

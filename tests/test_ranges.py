@@ -20,8 +20,8 @@ def brute(ranges, x):
     return best[2] if x <= best[1] else None
 
 
-@pytest.mark.parametrize("broadcast_rows", [10**9, 0])
-def test_floor_lookup_matches_brute_force(spark, broadcast_rows):
+@pytest.mark.parametrize("most_bytes", [10**9, 0])
+def test_floor_lookup_matches_brute_force(spark, most_bytes):
     rnd = random.Random(7)
     ranges = []
     for i in range(300):
@@ -35,7 +35,7 @@ def test_floor_lookup_matches_brute_force(spark, broadcast_rows):
     facts += [(rnd.randrange(0, 1 << 32),) for _ in range(300)]
     dim = spark.createDataFrame(ranges, "start_ip bigint, end_ip bigint, place string")
     df = spark.createDataFrame(facts, "n bigint")
-    got = range_lookup(df, "n", dim, ["place"], broadcast_rows=broadcast_rows).collect()
+    got = range_lookup(df, "n", dim, ["place"], most_bytes=most_bytes).collect()
     assert len(got) == len(facts)
     uniq = sorted(set(ranges))
     assert sorted((r.n if r.n is not None else -1, r.place or "") for r in got) == sorted(
