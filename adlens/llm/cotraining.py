@@ -25,6 +25,9 @@ TEXT_BITS, META_SLOTS, VARIETY = 16, 4096, 16
 #: Shares of single triples are small; this brings them to the size of the other features.
 SHARP = 30.0
 
+#: Probability from which a view's own label may teach the other view.
+SURE = 0.95
+
 #: Row, feature and value of every entry that isn't 0.
 Sparse = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -111,7 +114,7 @@ def _calibrated(scores: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     spread = np.maximum(scores.std(axis=0), 1e-6)
     for _ in range(2000):
         error = y - _sigmoid(scores / spread @ w + b)
-        w = np.maximum(w + 0.5 * (error @ (scores / spread) / len(y) - 0.01 * w), 0)
+        w = np.maximum(w + 0.5 * (error @ (scores / spread) / len(y) - 0.001 * w), 0)
         b += 0.5 * error.mean()
     return w / spread, b
 
@@ -119,8 +122,8 @@ def _calibrated(scores: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
 def cotrain(text: Sparse, meta: Sparse, labels: np.ndarray, rounds: int = 3, confident: float = 0.1) -> TwoViews:
     """Learn from ``labels``: 1 good, 0 poor, -1 unknown.
 
-    In each round a view hands over ``confident`` of the unlabelled rows, half
-    from either end of its scores.  A quarter of the labelled rows is kept apart
+    In each round a view hands over up to ``confident`` of the unlabelled rows,
+    half from either end of its scores, if it is ``SURE`` of them.  A quarter of the labelled rows is kept apart
     to calibrate.  Labels of one kind only give a model that says so for all.
     """
     n, known = len(labels), np.flatnonzero(labels >= 0)
@@ -142,8 +145,8 @@ def cotrain(text: Sparse, meta: Sparse, labels: np.ndarray, rounds: int = 3, con
             left = np.array([i for i in np.flatnonzero(free) if i not in given[pupil]], int)
             order, k = left[np.argsort(scores[left], kind="stable")], int(len(left) * confident / 2)
             sure = _sigmoid(scores)
-            given[pupil].update({i: 0 for i in order[:k] if sure[i] < 0.2})
-            given[pupil].update({i: 1 for i in order[len(order) - k:] if sure[i] > 0.8})
+            given[pupil].update({i: 0 for i in order[:k] if sure[i] < 1 - SURE})
+            given[pupil].update({i: 1 for i in order[len(order) - k:] if sure[i] > SURE})
     both = np.stack([logits(x, n, w) for x, w in zip(views, weights)], axis=1)
     scales, constant = _calibrated(both[apart], labels[apart])
     return TwoViews(*weights, scales, constant)

@@ -113,6 +113,8 @@ def rules() -> list[dict]:
     found = [dict(label=label, strength=5, keyword=phrase, pattern=phrase, fixed=True) for label, phrase in FIXED]
     found += [dict(label=label, strength=strength, keyword=keyword, pattern=phrase.format(name), fixed=False)
               for strength, phrase in PHRASES for label, keyword, name in NAMES]
+    found += [dict(label=label, strength=2, keyword=keyword, pattern=name, fixed=False)
+              for label, keyword, name in NAMES if "public license " in name]
     found += [dict(label=label, strength=strength, keyword=keyword, pattern=pattern, fixed=False)
               for label, strength, keyword, pattern in NOTICES]
     return sorted(found, key=lambda r: -r["strength"])

@@ -57,8 +57,10 @@ def mix(docs: DataFrame, targets: DataFrame, key: str = "doc_id", seed: int = 11
     takes the document, 0 included: one of the two whole numbers beside target
     / source size.  The same rows and seed give the same copies, but rows that
     repeat key and size may swap theirs.  A null source is a source like any
-    other; a source of no words is taken 0 times.
+    other; a source of no words is taken 0 times.  Existing columns of the three
+    names are replaced.
     """
+    docs = docs.drop("source_size", "target", "copies")
     parts = 1 + docs.count() // GROUP_ROWS
     group = ["source", "_class", "_part"]
     placed = (docs.withColumn("_class", F.floor(F.log2(F.col("size") + 1) * 8).cast("int"))

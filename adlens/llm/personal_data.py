@@ -169,7 +169,8 @@ def marginals(model: SkipChain, scores: np.ndarray, pairs: list[tuple[int, int]]
 
 def fit(texts: list[str], steps: int = 200) -> SkipChain:
     """Learn from texts whose strict finds and assigned credentials are the
-    labels; all other mentions count as none.
+    labels.  The same letters and digits elsewhere in the text have the same
+    label; all other mentions count as none.
 
     Each mention is predicted from its features and its neighbours' labels,
     which is the field's pseudo-likelihood.
@@ -180,7 +181,9 @@ def fit(texts: list[str], steps: int = 200) -> SkipChain:
         spans = mentions(text, strict_spans(text))
         base = len(truth)
         own += [features(text, s, e) for s, e, _ in spans]
-        truth += [LABELS.index(label) if label != "?" else 0 for _, _, label in spans]
+        values = [re.sub(r"[\W_]", "", text[s:e].lower()) for s, e, _ in spans]
+        known = {v: label for v, (_, _, label) in zip(values, spans) if label != "?"}
+        truth += [LABELS.index(known.get(v, "")) for v in values]
         chain += [(base + i, base + i + 1) for i in range(len(spans) - 1)]
         skip += [(base + i, base + j) for i, j in similar_pairs(text, spans)]
     model = SkipChain(np.zeros((FEATURE_SLOTS, k)), np.zeros((k, k)), np.zeros((k, k)))

@@ -38,9 +38,10 @@ def maybe_member(df: DataFrame, key: Column, members: DataFrame, member_key: Col
 
     bits = (members.select(slot(member_key).alias("_slot"), bit(member_key).alias("_bit"))
             .groupBy("_slot").agg(F.bit_or("_bit").alias("_bits")))
-    marked = df.withColumn("_slot", slot(key)).withColumn("_bit", bit(key)).join(F.broadcast(bits), "_slot", "left")
+    whole = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row")
+    marked = df.select(whole, slot(key).alias("_slot"), bit(key).alias("_bit")).join(F.broadcast(bits), "_slot", "left")
     found = F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, F.lit(False))
-    return tuple(marked.where(test).select(*[F.col(f"`{c}`") for c in df.columns]) for test in (found, ~found))
+    return marked.where(found).select("_row.*"), marked.where(~found).select("_row.*")
 
 
 def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:

@@ -32,10 +32,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or skip documents until the sources have their target weights."""
-    sized = docs.withColumn("size", mixing.word_count())
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    sized = docs.select("doc_id", "source", mixing.word_count().alias("size"), document)
     mixed = mixing.mix(sized, mixing.source_targets(sized.select("source", "size")))
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    return mixed.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
