@@ -47,7 +47,20 @@ def text_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def text_matrix(texts: pa.Array) -> Sparse:
-    """The text view's features: triples as shares of the document's, one for its variety."""
+    """The text view's features: triples as shares of the document's, one for its variety.
+
+    Built piece by piece in narrow types: the sample's texts are many times
+    smaller than their positions would be.
+    """
+    parts, start = [], 0
+    for piece in pieces([pa.RecordBatch.from_arrays([texts], names=["text"])]):
+        doc, feature, value = _piece_matrix(piece.column(0))
+        parts.append(((doc + start).astype(np.int32), feature.astype(np.int32), value.astype(np.float32)))
+        start += piece.num_rows
+    return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+
+
+def _piece_matrix(texts: pa.Array) -> Sparse:
     doc, grams, variety = text_parts(texts)
     pair, counts = np.unique((doc << TEXT_BITS) | grams, return_counts=True)
     doc, n = pair >> TEXT_BITS, len(texts)
