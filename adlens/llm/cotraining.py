@@ -13,13 +13,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from adlens.llm.arrow_text import Hasher, pieces, text_bytes, word_spans
+from adlens.llm.stored import sampled
 
 TEXT_BITS, META_SLOTS, VARIETY = 16, 4096, 16
 #: Shares of single triples are small; this brings them to the size of the other features.
@@ -165,23 +165,26 @@ def cotrain(text: Sparse, meta: Sparse, labels: np.ndarray, rounds: int = 3, con
     return TwoViews(*weights, scales, constant)
 
 
-def fit_on_sample(docs: DataFrame, good: str, metadata: Column, rows: int = 3000, max_chars: int = 20_000,
+def fit_on_sample(docs: DataFrame, labels: DataFrame, metadata: Column, rows: int = 3000, max_chars: int = 20_000,
                   key: str = "doc_id", text: str = "text") -> TwoViews:
     """Co-train on at most ``rows`` labelled and ``rows`` unlabelled documents.
 
-    ``good`` is a column of 1, 0 or null.  The rows are those whose key hashes
-    lowest, without texts above ``max_chars``; only they reach the driver.
+    ``labels`` has ``key`` and ``good``: 1, 0 or null.  The documents are those
+    whose key hashes lowest, without texts above ``max_chars``; only they reach
+    the driver.
     """
-    few = docs.where(F.length(text) <= max_chars).select(
-        F.xxhash64(key).alias("_order"), key, text, F.col(good).cast("int").alias("_good"), metadata.alias("_meta"))
-    parts = [few.where(test).orderBy("_order", key).limit(rows).toPandas()
-             for test in (F.col("_good").isNotNull(), F.col("_good").isNull())]
-    sample = pd.concat([p for p in parts if len(p)] or parts[:1], ignore_index=True)
+    short = docs.where(F.length(text) <= max_chars).select(key)
+    known = labels.where(F.col("good").isNotNull()).select(key, F.col("good").cast("int").alias("good"))
+    taught = sampled(docs, key, short.join(known, key, "left_semi"), rows)
+    others = sampled(docs, key, short.join(known, key, "left_anti"), rows)
+    chosen = taught.unionByName(others).select(key, F.col(text).alias("_text"), metadata.alias("_meta")).toPandas()
+    good = known.where(F.col(key).isin(chosen[key].tolist())).toPandas().drop_duplicates(key)
+    sample = chosen.merge(good, on=key, how="left").sort_values(key, ignore_index=True)
     slots = sample["_meta"].tolist()
     doc = np.repeat(np.arange(len(slots)), [len(s) for s in slots]).astype(int)
     meta = (doc, np.concatenate(slots).astype(int) if slots else doc, np.ones(len(doc)))
-    labels = sample["_good"].fillna(-1).to_numpy().astype(int)
-    return cotrain(text_matrix(pa.array(sample[text], pa.string())), meta, labels)
+    found = sample["good"].astype("float").fillna(-1).to_numpy().astype(int)
+    return cotrain(text_matrix(pa.array(sample["_text"], pa.string())), meta, found)
 
 
 def score(docs: DataFrame, model: TwoViews, metadata: Column, text: str = "text") -> DataFrame:

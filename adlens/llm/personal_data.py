@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
+from adlens.llm.stored import sampled
+
 KINDS = ["email", "ip", "card", "phone"]
 #: Labels of the field: none, the strict kinds, and credentials.
 LABELS = ["", *KINDS, "secret"]
@@ -219,8 +221,7 @@ def fit_on_sample(docs: DataFrame, rows: int = 2000, max_chars: int = 20_000, ke
     """Fit on at most ``rows`` documents that hold a digit or an at sign: those
     whose key hashes lowest, without texts above ``max_chars``."""
     some = docs.where(F.col(text).rlike("[0-9@]") & (F.length(text) <= max_chars))
-    return fit([r[0] for r in some.select(text, F.xxhash64(key).alias("_order"), key)
-                .orderBy("_order", key).limit(rows).collect()])
+    return fit([r[0] for r in sampled(docs, key, some, rows).select(text, key).orderBy(key).collect()])
 
 
 def find(text: str, model: SkipChain) -> list[tuple[str, int, int, bool]]:

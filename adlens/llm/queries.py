@@ -95,7 +95,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("good"))
     metadata = cotraining.metadata_slots(["source", "lang"], "n_chars")
-    model = cotraining.fit_on_sample(docs.join(labels, "doc_id", "left"), "good", metadata)
+    model = cotraining.fit_on_sample(docs, labels, metadata)
     return cotraining.score(docs, model, metadata).drop("source", "lang", "n_chars")
 
 

@@ -52,3 +52,13 @@ def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """
     maybe, clear = maybe_member(df, F.xxhash64(key), dropped, F.xxhash64(key))
     return clear.unionByName(maybe.join(dropped.select(key), key, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns]))
+
+
+def sampled(docs: DataFrame, key: str, candidates: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``docs``: those among ``candidates`` (column
+    ``key``) whose key hashes lowest.
+
+    The choice is made on keys alone, so no text moves but the chosen ones'.
+    """
+    keys = [r[0] for r in candidates.select(key).orderBy(F.xxhash64(key), key).limit(rows).collect()]
+    return docs.where(F.col(key).isin(keys)).limit(rows)

@@ -181,8 +181,8 @@ def test_personal_data(docs, empty):
 
 def test_quality_scores(docs, empty):
     metadata = cotraining.metadata_slots(["source", "lang"], "n_chars")
-    labelled = docs.withColumn("good", F.when(F.col("doc_id") < 14, (F.col("doc_id") > 4).cast("int")))
-    for table, model in ((docs, cotraining.fit_on_sample(labelled, "good", metadata)),
-                         (docs, cotraining.fit_on_sample(empty.withColumn("good", F.lit(1)), "good", metadata))):
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 14, (F.col("doc_id") > 4).cast("int")).alias("good"))
+    for table, model in ((docs, cotraining.fit_on_sample(docs, labels, metadata)),
+                         (docs, cotraining.fit_on_sample(empty, labels.limit(0), metadata))):
         assert all(0 <= r.score <= 1 and r.kept == (r.score >= 0.5) for r in _by_id(cotraining.score(table, model, metadata)).values())
     assert cotraining.score(empty, model, metadata).count() == 0
