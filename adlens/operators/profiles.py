@@ -66,6 +66,13 @@ def profile_history_rejects(stored: DataFrame) -> DataFrame:
                   .where((F.col("bad_items") > 0) | F.col("empty_tags")))
 
 
+def drop_expired(merged: DataFrame, pairs: DataFrame, floor: float) -> tuple[DataFrame, DataFrame]:
+    """Tags whose weight is at least ``floor`` (within 1e-9), and the ids of the
+    profiles that still have one."""
+    alive = merged.where(F.col("weight") >= floor - 1e-9)
+    return alive, pairs.join(alive.select("profile_id").distinct(), "profile_id", "left_semi")
+
+
 def long_tags(decoded: DataFrame) -> DataFrame:
     return decoded.select("profile_id", "snapshot_day", F.explode("tags").alias("tag", "weight"))
 

@@ -67,6 +67,20 @@ def region_funnel(enriched: DataFrame) -> DataFrame:
     return with_rates(funnel_totals(enriched, keys, REGION), keys)
 
 
+HOUR_KEYS = ["request_day", "request_hour", "provincename", "cityname"]
+
+
+def region_funnel_by_hour(enriched: DataFrame) -> DataFrame:
+    """The regional funnel per hour of the request time as written.
+
+    Times that aren't a valid ``yyyy-MM-dd HH:mm:ss`` form a group without day
+    and hour."""
+    written = F.when(F.col("requestdate").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"),
+                     F.col("requestdate").try_cast("timestamp_ntz"))
+    timed = enriched.withColumns({"request_day": written.cast("date"), "request_hour": F.hour(written)})
+    return with_rates(funnel_totals(timed, HOUR_KEYS, REGION), HOUR_KEYS)
+
+
 def _dimension_report(enriched: DataFrame, keys: list[str]) -> DataFrame:
     return with_rates(funnel_totals(enriched, keys, DIMENSION), keys)
 

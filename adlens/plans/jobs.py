@@ -384,6 +384,16 @@ def daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return daily.read_snapshot(spark, root, RUN_DAY)[0].drop(daily.SNAP)
 
 
+def profile_decay_expiry(spark: SparkSession, folder: str, floor: float = 1.0) -> DataFrame:
+    """The day's snapshot without tags that have decayed below ``floor``, stored
+    as the next day's history."""
+    from adlens.plans import daily
+    _, _, merged, pairs = _daily(spark, folder)
+    root = session.run_dir(spark, "profiles_pruned")
+    daily.store_snapshot(*profiles.drop_expired(merged, pairs, floor), root, RUN_DAY)
+    return daily.read_snapshot(spark, root, RUN_DAY)[0].drop(daily.SNAP)
+
+
 def profile_churn(spark: SparkSession, folder: str) -> DataFrame:
     today, hist_ids, _, pairs = _daily(spark, folder)
     return profiles.profile_churn(today, hist_ids, pairs)
@@ -539,5 +549,13 @@ def tag_history_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return tagging.pivot_history(spark, root)
 
 
+def funnel_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The regional funnel per request hour, upserted into its keyed report."""
+    report = reports.region_funnel_by_hour(enriched(spark, folder))
+    root = session.run_dir(spark, "funnel_by_hour")
+    store.upsert_keyed(report, root, reports.HOUR_KEYS)
+    return store.read_latest(spark, root, report.schema)
+
+
 def id_type_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.id_type_coverage(bid_log(spark, folder))

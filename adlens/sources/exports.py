@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from adlens.operators.profiles import bulk_lines
 
-CSV = {"header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV = {"header": "false", "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+       "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_report_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
@@ -34,7 +35,7 @@ def read_jdbc(spark, url: str, table: str, properties: dict | None = None) -> Da
 
 def export_report_csv(df: DataFrame, path: str) -> None:
     """Headerless comma-separated lines; counts stay integers and texts keep
-    their spaces, quotes and line breaks."""
+    their spaces, quotes and line breaks.  A missing text is ``\\N``."""
     df.write.mode("errorifexists").options(**CSV).csv(path)
 
 
