@@ -5,7 +5,10 @@ values.  Each tree of the forest is one sorted order of the signatures, by
 another choice of their values.  The longer the common prefix of two signatures,
 the closer they stand, so a document's candidates are its nearest neighbours in
 every order: in crowded regions they share a deep prefix, in sparse ones a
-shallow one.  Candidates become links only after a comparison of the full sets.
+shallow one.  Edited copies of one text may be close to it alone, and crowd it
+out of each other's neighbourhoods; so the most central signature of a crowded
+region is a candidate of all others there.  Candidates become links only after a
+comparison of the full sets.
 
 The forest is searched twice.  The first search takes next neighbours in a few
 trees and joins the bulk of every group.  The second looks further, in all
@@ -75,6 +78,28 @@ def signatures(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return out
 
 
+def central(values: np.ndarray) -> int:
+    """The row of signatures that agrees most with each column's commonest value."""
+    counts = np.bincount((values + np.arange(HASHES) * 256).ravel(), minlength=HASHES * 256)
+    return int((values == counts.reshape(HASHES, 256).argmax(axis=1)).sum(axis=1).argmax())
+
+
+def _centres(region: np.ndarray, group: np.ndarray, values: np.ndarray, reach: int) -> tuple[np.ndarray, int | None]:
+    """Each row's most central row of its region, and that of the last region.
+
+    ``region`` numbers the rows' regions in order.  Rows are their own centre
+    where neighbours cover the region already or it is one group.
+    """
+    starts = np.flatnonzero(np.diff(region, prepend=-1))
+    ends = np.append(starts[1:], len(region))
+    crowded = ends - starts > reach + 1
+    mixed = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+    centres = np.arange(len(region))
+    for start, end in zip(starts[crowded & mixed], ends[crowded & mixed]):
+        centres[start:end] = start + central(values[start:end])
+    return centres, starts[-1] + central(values[starts[-1]:]) if crowded[-1] else None
+
+
 def _describe(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
     """Key, set size, 128-bit hash of the set, and signature."""
     kind = docs.schema[key]
@@ -114,7 +139,8 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int, key: str, text: str) -> D
 
 
 def _candidates(signed: DataFrame, trees: int, reach: int, similarity: float, partitions: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of neighbours in the sorted orders.
+    """Pairs ``a``, ``b`` of neighbours in the sorted orders, and of each crowded
+    region's central entry with the others.
 
     ``signed`` has ``id``, ``joined`` (its group so far) and ``signature``.
     Pairs of one group are left out, as are those whose signatures agree far
@@ -133,28 +159,28 @@ def _candidates(signed: DataFrame, trees: int, reach: int, similarity: float, pa
                                                   *[batch.column(c) for c in carried]], names=entry.names)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: pa.Table | None = None
+        kept: list[pa.Table] = []  # the last rows gone through, and the centre of their region
         for batch in batches:
-            fresh = pa.Table.from_batches([batch])
-            rows = (fresh if last is None else pa.concat_tables([last, fresh])).combine_chunks()
-            old = 0 if last is None else last.num_rows
-            last = rows.slice(max(0, rows.num_rows - reach))
+            if not batch.num_rows:
+                continue
+            old = sum(t.num_rows for t in kept)
+            rows = pa.concat_tables([*kept, pa.Table.from_batches([batch])]).combine_chunks()
             tree, prefix = (rows.column(c).to_numpy() for c in ("tree", "prefix"))
-            left, right = [], []
+            top = prefix >> (64 - 8 * LEAST_DEPTH)
+            region = np.cumsum(np.append(True, (tree[1:] != tree[:-1]) | (top[1:] != top[:-1])))
+            group = rows.column("joined").combine_chunks().dictionary_encode().indices.to_numpy()
+            values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
+            centres, last = _centres(region, group, values, reach)
+            kept = [rows.slice(max(0, rows.num_rows - reach))] + ([] if last is None else [rows.slice(last, 1)])
+            left, right = [centres], [np.arange(len(centres))]
             for step in range(1, min(reach, len(tree) - 1) + 1):
                 a = np.arange(max(0, old - step), len(tree) - step)
-                apart = (prefix[a] ^ prefix[a + step]).view(np.uint64) >> np.uint64(64 - 8 * LEAST_DEPTH)
-                a = a[(apart == 0) & (tree[a] == tree[a + step])]
+                a = a[region[a] == region[a + step]]
                 left.append(a)
                 right.append(a + step)
-            if not left:
-                continue
             a, b = np.concatenate(left), np.concatenate(right)
-            group = rows.column("joined").combine_chunks().dictionary_encode().indices.to_numpy()
             a, b = a[group[a] != group[b]], b[group[a] != group[b]]
-            values = [np.frombuffer(b"".join(rows.column("signature").take(pa.array(i)).to_pylist()), np.uint8)
-                      .reshape(-1, HASHES) for i in (a, b)]
-            close = (values[0] == values[1]).mean(axis=1) >= least
+            close = (values[a] == values[b]).mean(axis=1) >= least
             ids = rows.column("id").combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(i[close])) for i in (a, b)], names=["a", "b"])
 

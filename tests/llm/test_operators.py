@@ -67,6 +67,19 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_edits_that_only_the_original_links(spark):
+    """Every copy is close to the original and none to most of the others."""
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    copies = []
+    for _ in range(400):
+        at = rng.randrange(272)
+        copies.append(original[:at] + [f"e{rng.randrange(10**6)}" for _ in range(28)] + original[at + 28:])
+    texts = [*copies[:200], original, *copies[200:]]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(table).collect()} == {0}
+
+
 def test_near_duplicates_find_every_link(spark):
     rng = random.Random(9)
     rows = []
