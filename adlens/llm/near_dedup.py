@@ -14,6 +14,11 @@ The forest is searched twice.  The first search takes next neighbours in a few
 trees and joins the bulk of every group.  The second looks further, in all
 trees, but only at pairs that aren't joined yet.  A group of any size so costs a
 few comparisons for each of its documents.
+
+Pages of one template may be more alike than chance and still no duplicates, and
+so many that they stand between real copies in every order.  Regions with more
+documents than a neighbourhood holds are therefore searched exactly as well: two
+similar sets share one of their rarest shingles, which a template's aren't.
 """
 
 from __future__ import annotations
@@ -38,6 +43,8 @@ LEAST_DEPTH, DEPTH = 4, 8
 FIRST_TREES, FIRST_REACH, REACH = 4, 1, 8
 #: Rows of a sorted order that one task goes through, about.
 ORDER_ROWS = 500_000
+#: Slots in which the exact search counts shingles, and documents of a common one compared at once.
+COUNT_SLOTS, BLOCK = 1 << 20, 2000
 
 _BITS = np.uint64(50)
 _MASK = (np.uint64(1) << _BITS) - np.uint64(1)
@@ -190,6 +197,95 @@ def _candidates(signed: DataFrame, trees: int, reach: int, similarity: float, pa
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _crowd(signed: DataFrame, reach: int) -> DataFrame:
+    """``id`` of (at least) all entries in a region of several groups that holds
+    more than neighbours cover."""
+    schema = StructType([signed.schema["id"], StructField("joined", signed.schema["id"].dataType),
+                         StructField("region", LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
+            for tree in range(TREES):
+                top = np.ascontiguousarray(values[:, _ORDERS[tree][:LEAST_DEPTH]]).view(f">u{LEAST_DEPTH}").ravel()
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("joined"),
+                                                  pa.array(top.astype(np.int64) + (tree << 8 * LEAST_DEPTH))], names=schema.names)
+
+    places = signed.mapInArrow(run, schema)
+    wide = (places.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("joined").alias("a"), F.max("joined").alias("b"))
+            .where((F.col("n") > reach + 1) & (F.col("a") != F.col("b"))))
+    inside, _ = maybe_member(places, F.xxhash64("region"), wide, F.xxhash64("region"))
+    return inside.select("id").distinct()
+
+
+def _rarest(docs: DataFrame, ids: DataFrame, width: int, share: int, key: str, text: str) -> DataFrame:
+    """``id``, set size ``n`` and the rarest shingles, rarest first, of (at
+    least) the given ids.
+
+    Two sets share ``share`` percent of the larger one at least, so the first
+    shingle they share, in an order common to all sets, has that many from it on.
+    Any such order is right; counts that several shingles share make it no worse.
+    """
+    some, _ = maybe_member(docs.select(key, text), F.xxhash64(key), ids, F.xxhash64("id"))
+    schema = StructType([StructField("id", docs.schema[key].dataType), StructField("n", LongType()),
+                         StructField("shingles", ArrayType(LongType()))])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in pieces(batches, text):
+            total += np.bincount((shingle_sets(batch.column(text), width)[0] % COUNT_SLOTS).astype(np.int64), minlength=COUNT_SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    counted = some.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, text):
+            hashes, bounds = shingle_sets(batch.column(text), width)
+            n = np.diff(bounds)
+            of = np.repeat(np.arange(len(n)), n)
+            hashes = hashes[np.lexsort((hashes, shared.value[(hashes % COUNT_SLOTS).astype(np.int64)], of))]
+            rest = bounds[1:][of] - np.arange(len(of))
+            first = 100 * rest >= share * n[of]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(of[first], minlength=len(n)))])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[first].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(n.astype(np.int64)), lists], names=schema.names)
+
+    return some.mapInArrow(run, schema)
+
+
+def _crowd_pairs(docs: DataFrame, joined: DataFrame, width: int, similarity: float, key: str, text: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups in crowded regions: all that can
+    be as similar as asked by their sizes and the place of a shared shingle.
+
+    Of a shingle that many documents have, blocks of them are compared with
+    blocks, each pair of blocks on its own.
+    """
+    share = round(100 * similarity)
+    crowd = stored(_crowd(joined, REACH), "near_crowd")
+    sets = stored(_rarest(docs, crowd, width, share, key, text)
+                  .join(joined.select("id", F.xxhash64("joined").alias("group")), "id"), "near_rarest")
+    entries = (sets.select("id", "group", "n", F.posexplode("shingles").alias("place", "shingle"))
+               .select("id", "group", "n", (F.col("n") - F.col("place")).alias("rest"), "shingle",
+                       F.pmod("shingle", F.lit(COUNT_SLOTS)).alias("slot")))
+    mixed = (entries.groupBy("slot").agg(F.count(F.lit(1)).alias("rows"), F.min("group").alias("x"), F.max("group").alias("y"))
+             .where(F.col("x") != F.col("y")).select("slot", F.ceil(F.col("rows") / BLOCK).alias("blocks")))
+    entries = entries.join(F.broadcast(mixed), "slot")
+    own, every = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    # The smaller set shares even more of its shingles, so fewer of them can be the first.
+    small = (entries.where((100 + share) * F.col("rest") >= 2 * share * F.col("n"))
+             .select("shingle", own.alias("i"), every.alias("j"), *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "rest")]))
+    large = entries.select("shingle", every.alias("i"), own.alias("j"), *[F.col(c).alias(f"{c}_b") for c in ("id", "group", "n", "rest")])
+    fits = ((F.struct("n_a", "id_a") < F.struct(F.col("n_b").alias("n_a"), F.col("id_b").alias("id_a")))
+            & (F.col("group_a") != F.col("group_b"))
+            & ((100 + share) * F.least("rest_a", "rest_b") >= share * (F.col("n_a") + F.col("n_b"))))
+    pairs = small.join(large, ["shingle", "i", "j"]).where(fits)
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def _links(docs: DataFrame, pairs: DataFrame, width: int, similarity: float, key: str, text: str) -> DataFrame:
     """The pairs whose full shingle sets are as similar as asked."""
     pairs = stored(pairs, "near_candidates")
@@ -220,8 +316,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ke
     slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = sets.count()
     joined = sets.select("id", F.col("id").alias("joined"), "signature")
-    for trees, reach in ((FIRST_TREES, FIRST_REACH), (TREES, REACH)):
-        pairs = _candidates(joined, trees, reach, similarity, max(slots, count * trees // ORDER_ROWS))
+    for trees, reach in ((FIRST_TREES, FIRST_REACH), (TREES, REACH), (0, 0)):
+        pairs = (_candidates(joined, trees, reach, similarity, max(slots, count * trees // ORDER_ROWS)) if trees
+                 else _crowd_pairs(docs, joined, width, similarity, key, text))
         links = _links(docs, pairs, width, similarity, key, text)
         groups = joined.select("id", "joined")
         edges = (links.join(groups.toDF("a", "ga"), "a").join(groups.toDF("b", "gb"), "b")

@@ -80,6 +80,18 @@ def test_edits_that_only_the_original_links(spark):
     assert {r.component_id for r in near_dedup.near_duplicates(table).collect()} == {0}
 
 
+def test_copies_among_pages_of_one_template(spark):
+    """Thousands of pages are 0.74 alike; some have a copy that is 0.82 alike."""
+    rng = random.Random(12)
+    template = [f"t{i}" for i in range(170)]
+    pages = [template + [f"w{rng.randrange(10**9)}" for _ in range(30)] for _ in range(6000)]
+    copies = [page[:180] + [f"w{rng.randrange(10**9)}" for _ in range(20)] for page in pages[:300]]
+    rows = [(i, " ".join(page)) for i, page in enumerate(pages + copies)]
+    rng.shuffle(rows)
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
+    assert {r.doc_id: r.component_id for r in found if not r.kept} == {6000 + i: i for i in range(300)}
+
+
 def test_near_duplicates_find_every_link(spark):
     rng = random.Random(9)
     rows = []
