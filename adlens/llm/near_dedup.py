@@ -37,7 +37,7 @@ from adlens.operators.identity import connected_components
 
 HASHES = 96
 TREES = 24
-#: Signature values that candidates share at least, and those a tree compares.
+#: Signature values that candidates share at least, and those a tree compares first.
 LEAST_DEPTH, DEPTH = 4, 8
 #: Trees and neighbours of the first search, and neighbours of the second.
 FIRST_TREES, FIRST_REACH, REACH = 4, 1, 8
@@ -191,8 +191,11 @@ def _candidates(signed: DataFrame, trees: int, reach: int, similarity: float, pa
             ids = rows.column("id").combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(i[close])) for i in (a, b)], names=["a", "b"])
 
-    rows = signed.mapInArrow(plant, entry).repartitionByRange(partitions, "tree", "prefix", "id")
-    pairs = rows.sortWithinPartitions("tree", "prefix", "id").mapInArrow(
+    # Where a prefix is shared, all other values decide, from another one on in each tree.
+    begin = F.col("tree") * (HASHES // TREES)
+    order = ["tree", "prefix", F.concat(F.substring("signature", begin + 1, HASHES), F.substring("signature", F.lit(1), begin)), "id"]
+    rows = signed.mapInArrow(plant, entry).repartitionByRange(partitions, *order)
+    pairs = rows.sortWithinPartitions(*order).mapInArrow(
         neighbours, StructType([StructField("a", kind), StructField("b", kind)]))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

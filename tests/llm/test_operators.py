@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,18 @@ def test_copies_among_pages_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found if not r.kept} == {6000 + i: i for i in range(300)}
 
 
+def test_neighbours_in_a_crowd_are_the_closest(spark):
+    """All entries share the values that an order compares first; each has one twin."""
+    rng = np.random.default_rng(4)
+    values = rng.integers(0, 256, (2000, near_dedup.HASHES), dtype=np.uint8)
+    values[:, near_dedup._ORDERS[0]] = 7
+    ids = rng.permutation(4000).reshape(2000, 2).tolist()
+    rows = [(i, i, bytearray(v.tobytes())) for pair, v in zip(ids, values) for i in pair]
+    signed = spark.createDataFrame(rows, "id long, joined long, signature binary")
+    found = {(r.a, r.b) for r in near_dedup._candidates(signed, 1, 1, 0.8, 1).collect()}
+    assert found == {(min(pair), max(pair)) for pair in ids}
+
+
 def test_near_duplicates_find_every_link(spark):
     rng = random.Random(9)
     rows = []
