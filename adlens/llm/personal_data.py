@@ -38,6 +38,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
                      r"([A-Za-z0-9+/_-]{16,})")
 _MENTION = re.compile(r"[^\W_]*[0-9@](?:[^\s\"'<>|,;]*[^\W_])?")
+#: A number in groups, between which spaces and brackets may stand.
+_GROUPED = re.compile(r"(?<![^\W_])\(?[0-9]{2,5}(?:\)[ ]?|[ ]\(?|[./-])[0-9]{2,5}(?:[ ./-][0-9]{2,5}){1,4}(?![^\W_]|[.@/-][^\W_])")
 
 FEATURE_SLOTS = 1 << 12
 #: Probability from which the field's own finds are reported.
@@ -98,9 +100,16 @@ def mentions(text: str, strict: list[Span]) -> list[Span]:
     """
     taken = [(s, e, k) for s, e, k in strict]
     taken += [(m.start(1), m.end(1), "secret") for m in _SECRET.finditer(text)]
-    taken.sort()
+    for pattern in (_GROUPED, _MENTION):
+        taken = _with_others(taken, pattern.finditer(text))
+    return taken
+
+
+def _with_others(taken: list[Span], matches: Iterator[re.Match]) -> list[Span]:
+    """The spans and, with the label "?", all matches that overlap none of them."""
+    taken = sorted(taken)
     out, k, reach = list(taken), 0, 0
-    for m in _MENTION.finditer(text):
+    for m in matches:
         while k < len(taken) and taken[k][0] < m.end():
             reach = max(reach, taken[k][1])
             k += 1
@@ -171,8 +180,8 @@ def marginals(model: SkipChain, scores: np.ndarray, pairs: list[tuple[int, int]]
 
 def fit(texts: list[str], steps: int = 200) -> SkipChain:
     """Learn from texts whose strict finds and assigned credentials are the
-    labels.  The same letters and digits elsewhere in the text have the same
-    label; all other mentions count as none.
+    labels.  Mentions that repeat or resemble a known one have its label, over
+    any number of links; all other mentions count as none.
 
     Each mention is predicted from its features and its neighbours' labels,
     which is the field's pseudo-likelihood.
@@ -183,11 +192,17 @@ def fit(texts: list[str], steps: int = 200) -> SkipChain:
         spans = mentions(text, strict_spans(text))
         base = len(truth)
         own += [features(text, s, e) for s, e, _ in spans]
-        values = [re.sub(r"[\W_]", "", text[s:e].lower()) for s, e, _ in spans]
-        known = {v: label for v, (_, _, label) in zip(values, spans) if label != "?"}
-        truth += [LABELS.index(known.get(v, "")) for v in values]
+        pairs = similar_pairs(text, spans)
+        labels = [label for _, _, label in spans]
+        before = None
+        while labels != before:
+            before = list(labels)
+            for i, j in pairs + pairs[::-1]:
+                if "?" in (labels[i], labels[j]):
+                    labels[i] = labels[j] = labels[j] if labels[i] == "?" else labels[i]
+        truth += [LABELS.index("" if label == "?" else label) for label in labels]
         chain += [(base + i, base + i + 1) for i in range(len(spans) - 1)]
-        skip += [(base + i, base + j) for i, j in similar_pairs(text, spans)]
+        skip += [(base + i, base + j) for i, j in pairs]
     model = SkipChain(np.zeros((FEATURE_SLOTS, k)), np.zeros((k, k)), np.zeros((k, k)))
     if not truth:
         return model

@@ -145,6 +145,20 @@ def test_a_credential_is_found_again_where_nothing_announces_it():
     assert personal.find("", model) == []
 
 
+def test_a_phone_number_is_found_again_in_national_form():
+    # Made-up phone numbers.
+    rng = random.Random(7)
+    forms = ["{}-{}-{}", "({}) {}-{}", "{} {} {}"]
+    numbers = [(rng.randrange(200, 999), rng.randrange(200, 999), rng.randrange(1000, 9999)) for _ in range(91)]
+    model = personal.fit([f"call +1 ({a}) {b}-{c} for version 2.0, or later {forms[i % 3].format(a, b, c)} from room 12"
+                          for i, (a, b, c) in enumerate(numbers[1:])])
+    for form in forms:
+        again = form.format(*numbers[0])
+        text = "call +1 ({}) {}-{} today".format(*numbers[0]) + f" and much later {again} from room 12"
+        found = personal.find(text, model)
+        assert [(kind, text[s:e], strict) for kind, s, e, strict in found][1:] == [("phone", again, False)]
+
+
 def test_every_licence_rule_passes_its_own_gate():
     rules = license_rules.rules()
     assert len(rules) > 200
