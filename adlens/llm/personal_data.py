@@ -37,6 +37,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
                      r"([A-Za-z0-9+/_-]{16,})")
+_VALUE = re.compile("[A-Za-z0-9+/_-]{16,}")
 _MENTION = re.compile(r"[^\W_]*[0-9@](?:[^\s\"'<>|,;]*[^\W_])?")
 #: A number in groups, between which spaces and brackets may stand.
 _GROUPED = re.compile(r"(?<![^\W_])\(?[0-9]{2,5}(?:\)[ ]?|[ ]\(?|[./-])[0-9]{2,5}(?:[ ./-][0-9]{2,5}){1,4}(?![^\W_]|[.@/-][^\W_])")
@@ -99,7 +100,11 @@ def mentions(text: str, strict: list[Span]) -> list[Span]:
     the others have the label "?".
     """
     taken = [(s, e, k) for s, e, k in strict]
-    taken += [(m.start(1), m.end(1), "secret") for m in _SECRET.finditer(text)]
+    secrets = [(m.start(1), m.end(1), "secret") for m in _SECRET.finditer(text)]
+    taken += secrets
+    if secrets:
+        values = {text[s:e] for s, e, _ in secrets}
+        taken = _with_others(taken, (m for m in _VALUE.finditer(text) if m[0] in values))
     for pattern in (_GROUPED, _MENTION):
         taken = _with_others(taken, pattern.finditer(text))
     return taken
@@ -241,7 +246,7 @@ def fit_on_sample(docs: DataFrame, rows: int = 2000, max_chars: int = 20_000, ke
 
 def find(text: str, model: SkipChain) -> list[tuple[str, int, int, bool]]:
     """Kind, start, end and whether it is strict, of all spans by start and kind."""
-    if not _SOME.search(text):
+    if not _SOME.search(text) and not _SECRET.search(text):
         return []
     strict = strict_spans(text)
     spans = mentions(text, strict)

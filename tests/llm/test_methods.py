@@ -145,6 +145,15 @@ def test_a_credential_is_found_again_where_nothing_announces_it():
     assert personal.find("", model) == []
 
 
+def test_a_credential_without_digits_is_found_with_its_repeats():
+    # Made-up credentials.
+    rng = random.Random(8)
+    keys = ["-".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(3)) for _ in range(80)]
+    model = personal.fit([f"we set password: {k} in version 2.0 of the tool, then {k} was sent" for k in keys[1:]])
+    text = f"password: {keys[0]} and much later the value {keys[0]} appears"
+    assert [(kind, text[s:e]) for kind, s, e, _ in personal.find(text, model)] == [("secret", keys[0])] * 2
+
+
 def test_a_phone_number_is_found_again_in_national_form():
     # Made-up phone numbers.
     rng = random.Random(7)
