@@ -1,7 +1,8 @@
 """The corpus jobs over a folder of tables: ``(spark, folder)`` to a DataFrame.
 
 Each reads whole tables, applies one operator of this package with its
-production parameters and returns one row per document.
+production parameters and returns one row per document, or what it found for
+each vector.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import (cotraining, exact_dedup, language_id, license_scan, mixing, near_dedup, packing, personal_data,
-                        quality_rules, token_count)
+from adlens.llm import (cotraining, exact_dedup, hard_negatives, language_id, license_scan, mixing, near_dedup, packing,
+                        personal_data, quality_rules, token_count, vector_codes, vector_search)
 from adlens.llm.stored import stored
 
 
@@ -119,3 +120,29 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicates(_documents(spark, folder), width=2)
+
+
+def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, for checking what an
+    embedding takes for similar."""
+    return vector_search.search(_embeddings(spark, folder), F.col("vec_id") % 50 == 0, k=5)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as four bytes, with the error that this makes."""
+    return vector_codes.compress(_embeddings(spark, folder))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Training triples for every hundredth vector: a positive, and others that
+    are nearly as close but have another label.
+
+    One label in seven is moved on by one first, so that the triples also hold
+    the confusions that a model has to unlearn.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(_embeddings(spark, folder).withColumn("label", moved), F.col("vec_id") % 100 == 0)
