@@ -19,6 +19,8 @@ MAX_ROUNDS = 100
 #: An id with more edges is a hub and never meets its edges in one task.  Beyond
 #: ``MOST_HUBS`` times as many edges the bound rises, so hubs stay that few.
 HUB_EDGES, MOST_HUBS = 100_000, 10_000
+#: Values that devices send in place of a real id; they say nothing about who it is.
+PLACEHOLDER_IDS = ("IDFA:00000000-0000-0000-0000-000000000000", "MAC:02:00:00:00:00:00")
 
 
 def _norm(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -112,6 +114,30 @@ def resolve_identities(rows: DataFrame, ids: str = "ids") -> DataFrame:
     return cc.select("id", F.col("component").alias("profile_id"))
 
 
+def without_placeholders(rows: DataFrame, ignored: tuple[str, ...] = PLACEHOLDER_IDS) -> DataFrame:
+    """The rows with ``ids`` cleared of ``ignored`` and empty ids."""
+    return rows.withColumn("ids", F.array_except("ids", F.array(*[F.lit(i) for i in (*ignored, "")])))
+
+
+def linked_users(log_ids: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """``(id, profile_id)`` of every id, linked by the id lists of log rows and of
+    stored profiles; call ``without_placeholders`` on both first."""
+    edges = id_edges(log_ids).unionByName(id_edges(stored_ids))
+    return connected_components(edges, id_vertices(log_ids)).select("id", F.col("component").alias("profile_id"))
+
+
+def identity_members(log_ids: DataFrame, users: DataFrame, day: str = "log_day") -> DataFrame:
+    """Each user's ids that occur in the log, ascending, with the number of rows
+    that list them and the first and last ``day``.
+
+    Ids known from stored profiles alone link others but aren't listed.
+    """
+    activity = log_ids.select(F.explode("ids").alias("id"), day).groupBy("id").agg(
+        F.count(F.lit(1)).alias("events"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    member = F.struct("id", "events", "first_day", "last_day")
+    return activity.join(users, "id").groupBy("profile_id").agg(F.sort_array(F.collect_list(member)).alias("members"))
+
+
 def resolve_identities_primary(rows: DataFrame) -> DataFrame:
     """Distinct (primary_id, id) pairs: profiles keyed by each row's first id."""
     return (rows.select(F.col("primary_id").alias("profile_id"), F.explode("ids").alias("id"))

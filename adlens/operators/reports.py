@@ -14,6 +14,7 @@ from adlens.functions.funnel import (APP_BASIC, CITY_BASIC, DIMENSION, REGION,
                                      REPORT_COUNTS, RuleSet)
 from adlens.functions.text import non_empty
 from adlens.schema import DAY
+from adlens.session import checkpoint_dir
 
 RATE_REPORT_COLUMNS = list(REPORT_COUNTS) + ["win_rate", "click_rate", "win_amount", "payment_amount"]
 
@@ -139,6 +140,26 @@ def funnel_dimension_rollup(enriched: DataFrame) -> DataFrame:
     return with_rates(funnel_totals(exploded, keys, DIMENSION), keys)
 
 
+def daily_reports(enriched: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+    """All seven daily reports with their keys, from two passes over the log: one
+    for the dimensions and one for the regions.  What the passes return is as
+    small as the reports, and is checkpointed.
+    """
+    checkpoint_dir(enriched.sparkSession)
+    rolled = funnel_dimension_rollup(enriched).checkpoint()
+    place = [DAY, "provincename", "cityname"]
+    regions = enriched.groupBy(*place).agg(F.count(F.lit(1)).alias("num"), *REGION.sum_columns()).checkpoint()
+    out = {"region_counts": (regions.select(*place, "num"), place), "region_funnel": (with_rates(regions, place), place)}
+    names = {"app": ["appid", "appname"], "device": ["os", "device"], "network": ["networkmannerid", "networkmannername"],
+             "carrier": ["ispname"], "channel": ["channelid"]}
+    for dimension, columns in names.items():
+        keys = [F.col(f"key{k}").cast(enriched.schema[c].dataType if c in enriched.columns else "string").alias(c)
+                for k, c in enumerate(columns, 1)]
+        own = rolled.where(F.col("dimension") == dimension).select(DAY, *keys, *RATE_REPORT_COLUMNS)
+        out[f"{dimension}_funnel"] = (own, [DAY, *columns])
+    return out
+
+
 def city_funnel_basic(log: DataFrame) -> DataFrame:
     """Delimited-log city report: eight measures, all groups, no rates."""
     keys = ["provincename", "cityname"]

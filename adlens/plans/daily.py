@@ -58,6 +58,31 @@ def stored_snapshots(spark: SparkSession, root: str) -> set[str]:
     return set(store.stored_days(spark, f"{root}/tags", SNAP)) & set(store.stored_days(spark, f"{root}/ids", SNAP))
 
 
+def advance_profiles(spark: SparkSession, folder: str, today: DataFrame, root: str, day: str, floor: float | None = None) -> DataFrame:
+    """Merge ``day``'s tagged rows with the profiles it starts from (see
+    ``history_before``) and store the result under ``root``; returns it.
+
+    With ``floor``, tags that have decayed below it are left out of what is
+    stored, so the next day starts without them.  Storing a day again gives the
+    same profiles, as it starts from the day before.
+    """
+    merged, pairs = profiles.daily_profiles(today, *history_before(spark, folder, root, day), day)
+    if floor is not None:
+        merged, pairs = profiles.drop_expired(merged, pairs, floor)
+    store_snapshot(merged, pairs, root, day)
+    return read_snapshot(spark, root, day)[0]
+
+
+def continue_profiles(spark: SparkSession, folder: str, tagged: DataFrame, root: str, first: str, floor: float | None = None) -> DataFrame:
+    """Carry profiles forward from day ``first`` to the last landing day; a day
+    without rows still ages them.  Returns the last day's profiles."""
+    last = tagged.agg(F.max(DAY)).first()[0]
+    start = dt.date.fromisoformat(first)
+    for day in _days(start, max(start, last or start)):
+        latest = advance_profiles(spark, folder, tagged.where(F.col(DAY) == F.lit(day).cast("date")), root, day, floor)
+    return latest.drop(SNAP)
+
+
 def _days(first: dt.date, last: dt.date) -> list[str]:
     return [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
 
@@ -90,13 +115,13 @@ def backfill_profiles(tagged: DataFrame, root: str) -> DataFrame:
     return read_snapshot(spark, root, days[-1])[0].drop(SNAP)
 
 
-def daily_run(spark: SparkSession, folder: str, day: str, out_root: str) -> DataFrame:
+def daily_run(spark: SparkSession, folder: str, day: str, out_root: str, floor: float | None = None) -> DataFrame:
     """The whole daily job for landing day ``day``, writing under ``out_root``:
 
     enriched log (dated), region counts and six funnel reports (keyed,
     upserted), the trade-area table (new version), profiles merged with the
-    stored history (dated snapshot) and their bulk-load documents.  Returns
-    one row per output with its row count.
+    stored history (dated snapshot, without tags below ``floor`` if given) and
+    their bulk-load documents.  Returns one row per output with its row count.
     """
     session.checkpoint_dir(spark)
     d = F.lit(day).cast("date")
@@ -106,16 +131,7 @@ def daily_run(spark: SparkSession, folder: str, day: str, out_root: str) -> Data
     ods = store.read_dated(spark, f"{out_root}/enriched", DAY, LOG_SCHEMA, days=[day])
 
     outputs: dict[str, DataFrame] = {}
-    report_jobs = {
-        "region_counts": (reports.region_counts(ods), [DAY, "provincename", "cityname"]),
-        "region_funnel": (reports.region_funnel(ods), [DAY, "provincename", "cityname"]),
-        "app_funnel": (reports.app_funnel(ods), [DAY, "appid", "appname"]),
-        "device_funnel": (reports.device_funnel(ods), [DAY, "os", "device"]),
-        "network_funnel": (reports.network_funnel(ods), [DAY, "networkmannerid", "networkmannername"]),
-        "carrier_funnel": (reports.carrier_funnel(ods), [DAY, "ispname"]),
-        "channel_funnel": (reports.channel_funnel(ods), [DAY, "channelid"]),
-    }
-    for name, (rep, keys) in report_jobs.items():
+    for name, (rep, keys) in reports.daily_reports(ods).items():
         store.upsert_keyed(rep, f"{out_root}/reports/{name}", keys)
         outputs[name] = store.read_latest(spark, f"{out_root}/reports/{name}", rep.schema)
 
@@ -128,10 +144,7 @@ def daily_run(spark: SparkSession, folder: str, day: str, out_root: str) -> Data
     apps = dicts.load_app_dictionary(table(spark, folder, "app_dictionary"))
     codes = dicts.load_device_dictionary(table(spark, folder, "device_dictionary"))
     tagged = tagging.tag_events(ods, apps, codes, areas).checkpoint(eager=True)
-    hist_tags, hist_ids = history_before(spark, folder, f"{out_root}/profiles", day)
-    merged, pairs = profiles.daily_profiles(tagged, hist_tags, hist_ids, day)
-    store_snapshot(merged, pairs, f"{out_root}/profiles", day)
-    snap_tags, _ = read_snapshot(spark, f"{out_root}/profiles", day)
+    snap_tags = advance_profiles(spark, folder, tagged, f"{out_root}/profiles", day, floor)
     outputs["profiles"] = snap_tags
 
     docs_path = store.next_version_path(spark, f"{out_root}/documents/{day}")

@@ -16,7 +16,7 @@ from adlens.functions.funnel import REGION
 from adlens.functions.text import non_empty
 from adlens.operators import dictionaries as dicts
 from adlens.operators import enrich as enr
-from adlens.operators import analytics, geo, identity, profiles, quality, reports
+from adlens.operators import analytics, attribution, audiences, geo, identity, profiles, quality, reports
 from adlens.operators import tags as tagging
 from adlens.plans.tables import bid_log, table
 from adlens.schema import DAY, LOG_SCHEMA
@@ -331,9 +331,39 @@ def hub_ids(spark: SparkSession, folder: str) -> DataFrame:
     return identity.hub_ids(identified_devices(spark, folder), min_linked=100)
 
 
+def _users(spark: SparkSession, folder: str, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log with its id lists cleared of placeholders, and each id's user,
+    linked through the log and the stored profiles."""
+    rows = identity.without_placeholders(tagging.extract_user_ids(log))
+    return rows, identity.linked_users(rows, identity.without_placeholders(_decoded(spark, folder)))
+
+
+def identity_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's device ids with their activity."""
+    return identity.identity_members(*_users(spark, folder, bid_log(spark, folder)))
+
+
+def _order_events(spark: SparkSession, folder: str) -> DataFrame:
+    rows, users = _users(spark, folder, bid_log(spark, folder))
+    return attribution.with_user(attribution.order_events(rows).select(
+        "sessionid", "adorderid", "requestmode", "requestdate", "ids"), users)
+
+
+def click_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The impression that each ad click is credited to, and the delay."""
+    return attribution.click_attribution(_order_events(spark, folder))
+
+
+def order_reach_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each ad order was shown to its users, to set frequency caps."""
+    return attribution.order_reach_frequency(_order_events(spark, folder))
+
+
 # --------------------------------------------------------------- profiles
 
 RUN_DAY = "2026-03-14"
+#: The campaign's audience: Android devices on Wi-Fi.
+AUDIENCE_TAGS, AUDIENCE_WEIGHT = ["D00010001", "D00020001"], 1.0
 
 
 def aggregate_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,24 +404,42 @@ def _daily(spark: SparkSession, folder: str, day: str = RUN_DAY):
     return today, hist_ids, merged, pairs
 
 
+def _tagged_from(spark: SparkSession, folder: str, first: str, last: str | None = None) -> DataFrame:
+    """Tagged rows of the landing days from ``first`` on, materialised once."""
+    session.checkpoint_dir(spark)
+    day = F.col(DAY)
+    within = day >= F.lit(first).cast("date")
+    if last is not None:
+        within = within & (day <= F.lit(last).cast("date"))
+    return tagged_events(spark, folder).where(within).checkpoint(eager=True)
+
+
+def _snapshot(spark: SparkSession, folder: str, name: str, floor: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """The run day's profiles and their ids, stored as its snapshot and read back."""
+    from adlens.plans import daily
+    root = session.run_dir(spark, name)
+    daily.advance_profiles(spark, folder, _tagged_from(spark, folder, RUN_DAY, RUN_DAY), root, RUN_DAY, floor)
+    tags, ids = daily.read_snapshot(spark, root, RUN_DAY)
+    return tags.drop(daily.SNAP), ids
+
+
 def daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Merge today's profiles with the stored snapshot and store the new
     snapshot (weights and id pairs) as day D."""
-    from adlens.plans import daily
-    _, _, merged, pairs = _daily(spark, folder)
-    root = session.run_dir(spark, "profiles")
-    daily.store_snapshot(merged, pairs, root, RUN_DAY)
-    return daily.read_snapshot(spark, root, RUN_DAY)[0].drop(daily.SNAP)
+    return _snapshot(spark, folder, "profiles")[0]
 
 
 def profile_decay_expiry(spark: SparkSession, folder: str, floor: float = 1.0) -> DataFrame:
     """The day's snapshot without tags that have decayed below ``floor``, stored
     as the next day's history."""
+    return _snapshot(spark, folder, "profiles_pruned", floor)[0]
+
+
+def daily_profiles_continued(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles carried forward from the imported snapshot to the last landed day."""
     from adlens.plans import daily
-    _, _, merged, pairs = _daily(spark, folder)
-    root = session.run_dir(spark, "profiles_pruned")
-    daily.store_snapshot(*profiles.drop_expired(merged, pairs, floor), root, RUN_DAY)
-    return daily.read_snapshot(spark, root, RUN_DAY)[0].drop(daily.SNAP)
+    tagged = _tagged_from(spark, folder, RUN_DAY)
+    return daily.continue_profiles(spark, folder, tagged, session.run_dir(spark, "profiles_continued"), RUN_DAY)
 
 
 def profile_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,7 +454,21 @@ def profile_top_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def audience_by_tags(spark: SparkSession, folder: str) -> DataFrame:
     _, _, merged, _ = _daily(spark, folder)
-    return profiles.audience_by_tags(merged, ["D00010001", "D00020001"], 1.0)
+    return profiles.audience_by_tags(merged, AUDIENCE_TAGS, AUDIENCE_WEIGHT)
+
+
+def audience_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """What has changed in the audience since the stored snapshot, by device id."""
+    tags, ids = _snapshot(spark, folder, "audience")
+    chosen = profiles.audience_by_tags(tags, AUDIENCE_TAGS, AUDIENCE_WEIGHT)
+    old = audiences.stored_audience(_decoded(spark, folder), AUDIENCE_TAGS, AUDIENCE_WEIGHT)
+    return audiences.audience_changes(old, ids.join(chosen, "profile_id", "left_semi"))
+
+
+def lookalike_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each profile outside the audience resembles those in it."""
+    tags, _ = _snapshot(spark, folder, "audience")
+    return audiences.lookalikes(tags, profiles.audience_by_tags(tags, AUDIENCE_TAGS, AUDIENCE_WEIGHT), AUDIENCE_TAGS)
 
 
 def encode_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,12 +538,16 @@ def province_city_counts_export(spark: SparkSession, folder: str, sql_table: str
     return _sql_table(counts, "province_city_counts", sql_table)
 
 
-def region_counts_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the counts as a JSON report folder and return it read back."""
+def region_counts_json_export(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Write the counts as a JSON report and return it read back.
+
+    In the folder ``report`` it takes the place of the report before; by default
+    the folder is a new one.
+    """
     counts = reports.region_counts(parsed_lines(spark, folder), ["provincename", "cityname"], "ct")
-    path = f"{session.run_dir(spark, 'region_counts_json')}/report"
-    exports.export_report_json(counts, path)
-    return spark.read.schema(counts.schema).json(path)
+    root = report or session.run_dir(spark, "region_counts_json")
+    exports.export_report_json(counts, root)
+    return exports.read_report_json(spark, root, counts.schema)
 
 
 def city_funnel_basic(spark: SparkSession, folder: str, sql_table: str | None = None) -> DataFrame:

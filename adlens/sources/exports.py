@@ -1,7 +1,7 @@
 """Report and profile exports: SQL tables, CSV, JSON and bulk-load text.
 
-Every writer targets a folder that must not exist yet (or appends, for SQL
-tables); nothing already stored is deleted.
+Every writer targets a folder that must not exist yet, adds a version to a report,
+or appends to a SQL table; nothing already stored is deleted.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adlens.operators.profiles import bulk_lines
+from adlens.sources.tables import latest_version_path, next_version_path
 
 CSV = {"header": "false", "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
        "ignoreTrailingWhiteSpace": "false"}
@@ -44,9 +45,17 @@ def read_report_csv(spark, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV, multiLine="true").csv(path)
 
 
-def export_report_json(df: DataFrame, path: str) -> None:
-    """JSON lines into a new folder."""
+def export_report_json(df: DataFrame, root: str) -> str:
+    """JSON lines as the report's new version under ``root``, which takes the
+    place of the one before; returns the version's folder."""
+    path = next_version_path(df.sparkSession, root)
     df.write.mode("errorifexists").json(path)
+    return path
+
+
+def read_report_json(spark, root: str, schema) -> DataFrame:
+    """The current version of a report written by ``export_report_json``."""
+    return spark.read.schema(schema).json(latest_version_path(spark, root))
 
 
 def write_bulk_documents(docs: DataFrame, path: str) -> None:
@@ -61,7 +70,10 @@ def read_bulk_documents(spark, path: str) -> DataFrame:
 
 
 def append_to_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Append a report to the session catalog's SQL table ``name`` stored at
-    ``path`` (created on first use); returns the table."""
-    df.write.mode("append").format("parquet").option("path", path).saveAsTable(name)
+    """Append a report to the session catalog's SQL table ``name``; returns the
+    table.  On first use it is created, stored at ``path``."""
+    writer = df.write.mode("append").format("parquet")
+    if not df.sparkSession.catalog.tableExists(name):
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return df.sparkSession.table(name)

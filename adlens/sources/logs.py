@@ -45,6 +45,21 @@ def ingest_json_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return fill_log_defaults(read_landed_log(spark, path, fmt))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines (``line``) of all text files at ``path``.
+
+    Files may be plain or compressed, bzip2 included, in any mixture; the
+    ending of a file's name tells.  Large bzip2 files are read by several tasks.
+    """
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_ordered_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
+    """The lines of one text file with ``line_no``, which sorts as they stand in the file."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    return spark.read.text(path).select(place.alias("line_no"), F.col("value").alias(column))
+
+
 def _fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
