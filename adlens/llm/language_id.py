@@ -26,6 +26,9 @@ NOT_LETTER = np.zeros(256, bool)
 NOT_LETTER[:128] = [not chr(i).isalpha() for i in range(128)]
 
 FEATURE_BITS = 18
+#: Words scored at once, and how many more on either side: over so many words
+#: the chain forgets what came before, so the stretches of a long text fit together.
+STRETCH_WORDS, MARGIN_WORDS = 400_000, 2_000
 UNDETERMINED = "und"
 RUN = StructType([StructField("lang", StringType()), StructField("first_word", LongType()),
                   StructField("last_word", LongType())])
@@ -97,9 +100,8 @@ def probabilities(scores: np.ndarray, steps: np.ndarray, first: np.ndarray) -> n
 
     # Column c * blocks + b: what block b makes of a message that is all on label c.
     whole, scale = np.repeat(np.eye(k), blocks, axis=1), np.zeros(k * blocks)
-    fresh_k, local_k = np.tile(fresh, k), np.tile(local, k)
     for t in range(length):
-        whole = np.where(fresh_k[t], even, step.T @ whole) * local_k[t]
+        whole = np.where(np.tile(fresh[t], k), even, step.T @ whole) * np.tile(local[t], k)
         total = whole.sum(axis=0)
         whole /= total
         scale += np.log(total)
@@ -122,6 +124,18 @@ def probabilities(scores: np.ndarray, steps: np.ndarray, first: np.ndarray) -> n
     return out / out.sum(axis=1, keepdims=True)
 
 
+def judge_words(model: LanguageModel, weights: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                first: np.ndarray, stretch: int = STRETCH_WORDS, margin: int = MARGIN_WORDS) -> Iterator[tuple[slice, np.ndarray]]:
+    """Label probabilities of all words, a stretch at a time."""
+    for begin in range(0, len(starts), stretch):
+        end = min(begin + stretch, len(starts))
+        low, high = max(begin - margin, 0), min(end + margin, len(starts))
+        base = starts[low]
+        scores = word_scores(weights, *word_features(data[base:ends[high - 1]], starts[low:high] - base, ends[low:high] - base))
+        found = probabilities(scores, model.steps, first[low:high])
+        yield slice(begin, end), found[begin - low:end - low]
+
+
 def fit(texts: list[str], langs: list[str], passes: int = 4, rate: float = 0.3, switch_every: int = 25,
         seed: int = 7) -> LanguageModel:
     """Learn feature and step weights by gradient ascent on the likelihood.
@@ -172,15 +186,16 @@ def fit_on_sample(docs: DataFrame, labelled: Column, rows_per_language: int = 30
                   text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
     """Fit on at most ``rows_per_language`` labelled rows of each language.
 
-    The rows are those whose key hashes lowest, without texts of more than
-    ``max_chars`` characters; only they reach the driver.
+    The rows are those whose key hashes lowest; texts of more than ``max_chars``
+    characters come after all others and teach by their first ``max_chars`` alone.
+    Only these rows reach the driver.
     """
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    keys = [r[0] for r in docs.where(labelled & F.col(lang).isNotNull()).select(key, lang)
-            .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows_per_language)
-            .select(key).collect()]
-    rows = (docs.where(F.col(key).isin(keys) & labelled & F.col(lang).isNotNull() & (F.length(text) <= max_chars))
-            .select(text, lang).orderBy(F.xxhash64(key), text).collect())
+    known = docs.where(labelled & F.col(lang).isNotNull() & F.col(text).isNotNull())
+    order = Window.partitionBy(lang).orderBy(F.length(text) > max_chars, F.xxhash64(key), key)
+    keys = [r[0] for r in known.select(key, lang, F.row_number().over(order).alias("_n"))
+            .where(F.col("_n") <= rows_per_language).select(key).collect()]
+    rows = (known.where(F.col(key).isin(keys)).orderBy(F.xxhash64(key), text)
+            .select(F.substring(text, 1, max_chars), lang).collect())
     return fit([r[0] for r in rows], [r[1] for r in rows])
 
 
@@ -211,10 +226,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", runs: bo
             data, offsets = text_bytes(batch.column(text))
             starts, ends, doc = word_spans(data, offsets, NOT_LETTER)
             first = np.diff(doc, prepend=-1) != 0
-            scores = word_scores(weights, *word_features(data, starts, ends))
-            found = probabilities(scores, m.steps, first) if m.labels else scores
             n = batch.num_rows
-            share = np.stack([np.bincount(doc, p, n) for p in found.T] or [np.zeros(n)], axis=1)
+            share, label = np.zeros((n, max(len(m.labels), 1))), np.zeros(len(starts), np.int32)
+            for part, found in judge_words(m, weights, data, starts, ends, first) if m.labels else ():
+                share += np.stack([np.bincount(doc[part], p, n) for p in found.T], axis=1)
+                label[part] = found.argmax(axis=1)
             total = share.sum(axis=1)
             known = batch.column("_letters").to_numpy(zero_copy_only=False) & (total > 0)
             best = np.where(known, share.argmax(axis=1), len(m.labels))
@@ -222,15 +238,14 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", runs: bo
             columns = [batch.column(f.name) for f in rest]
             columns += [pa.array(labels[best], pa.string()), pa.array(np.clip(score, 0, 1))]
             if runs:
-                columns.append(_runs(found, doc, first, known, labels, n))
+                columns.append(_runs(label, doc, first, known, labels, n))
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return kept.mapInArrow(run, schema)
 
 
-def _runs(found: np.ndarray, doc: np.ndarray, first: np.ndarray, known: np.ndarray, labels: np.ndarray,
+def _runs(label: np.ndarray, doc: np.ndarray, first: np.ndarray, known: np.ndarray, labels: np.ndarray,
           n: int) -> pa.Array:
-    label = found.argmax(axis=1) if found.shape[1] else np.zeros(len(doc), int)
     begins = np.flatnonzero(first | (np.diff(label, prepend=-1) != 0))
     begins = begins[known[doc[begins]]] if len(begins) else begins
     stops = np.flatnonzero(np.append(first[1:], True) | (np.diff(label, append=-1) != 0)) if len(doc) else begins

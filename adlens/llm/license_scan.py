@@ -11,6 +11,7 @@ Everything is a column expression: each document is decided in its own row.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from adlens.llm import license_rules
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 RULE = "array<struct<label:string,strength:int,keyword:string,pattern:string,fixed:boolean>>"
+#: Matches that are numbered or compared at once.
+PART_ROWS = 200
 FOUND = "array<struct<first:int,last:int,strength:int,label:string,fixed:boolean>>"
 
 
@@ -36,18 +39,39 @@ def _places(words: Column, rule: Column) -> Column:
         F.size(matches) > 0, _numbered(F.split(words, pattern), matches, rule)).otherwise(F.array().cast(FOUND)))
 
 
-def _numbered(between: Column, matches: Column, rule: Column) -> Column:
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
+def _each(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` finds for every item in turn, in one list; it takes the state
+    and an item and gives the next state and the finds.
+
+    Items are taken in short parts, as what has been gathered is copied at every
+    step: within a part that is little, and all of it only once for each part.
+    """
+    def start(at: Column) -> Column:
+        return F.struct(at.alias("state"), F.array().cast(FOUND).alias("found"))
+
+    def one(so_far: Column, item: Column) -> Column:
+        after, found = step(so_far["state"], item)
+        return F.struct(after.alias("state"), F.concat(so_far["found"], found).alias("found"))
 
-    def step(state: Column, pair: Column) -> Column:
-        first = state["at"] + _words(pair["between"])
-        after = first + _words(pair["match"])
-        one = F.struct(first.alias("first"), (after - 1).alias("last"), rule["strength"].alias("strength"),
-                       rule["label"].alias("label"), rule["fixed"].alias("fixed"))
-        return F.struct(after.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
+    def part(so_far: Column, some: Column) -> Column:
+        return F.aggregate(some, start(so_far["state"]), one, lambda end: F.struct(
+            end["state"].alias("state"), F.concat(so_far["found"], end["found"]).alias("found")))
+
+    return let(items, lambda its: F.aggregate(
+        F.transform(F.sequence(F.lit(0), (F.size(its) / PART_ROWS).cast("int")), lambda k: F.slice(its, k * PART_ROWS + 1, F.lit(PART_ROWS))),
+        start(state), part, lambda end: end["found"]))
+
+
+def _numbered(between: Column, matches: Column, rule: Column) -> Column:
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        first = at + pair["before"]
+        after = first + pair["long"]
+        return after, F.array(F.struct(first.alias("first"), (after - 1).alias("last"), rule["strength"].alias("strength"),
+                                       rule["label"].alias("label"), rule["fixed"].alias("fixed")))
 
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("between"), matches.alias("match"))
-    return F.aggregate(pairs, start, step, lambda state: state["found"])
+    pairs = F.transform(F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("between"), matches.alias("match")),
+                        lambda pair: F.struct(_words(pair["between"]).alias("before"), _words(pair["match"]).alias("long")))
+    return _each(pairs, F.lit(0), step)
 
 
 def _unsuppressed(found: Column) -> Column:
@@ -59,20 +83,17 @@ def _unsuppressed(found: Column) -> Column:
     order = F.transform(found, lambda d: F.struct(
         d["first"].alias("first"), (-d["last"]).alias("back"), (-d["strength"]).alias("weak"), d["label"].alias("label"),
         d["fixed"].alias("fixed")))
-    start = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("strength"), F.array().cast(FOUND).alias("kept"))
 
-    def step(state: Column, d: Column) -> Column:
+    def step(widest: Column, d: Column) -> tuple[Column, Column]:
         last, strength = -d["back"], -d["weak"]
-        inside = (last <= state["last"]) & (strength <= state["strength"])
+        inside = (last <= widest["last"]) & (strength <= widest["strength"])
         one = F.struct(d["first"].alias("first"), last.alias("last"), strength.alias("strength"),
                        d["label"].alias("label"), d["fixed"].alias("fixed"))
-        further = (last > state["last"]) & ~d["fixed"]
-        return F.struct(F.when(further, last).otherwise(state["last"]).alias("last"),
-                        F.when(further, strength).otherwise(state["strength"]).alias("strength"),
-                        F.when(inside & ~d["fixed"], state["kept"]).otherwise(
-                            F.concat(state["kept"], F.array(one))).alias("kept"))
+        further = (last > widest["last"]) & ~d["fixed"]
+        return (F.when(further, F.struct(last.alias("last"), strength.alias("strength"))).otherwise(widest),
+                F.when(inside & ~d["fixed"], F.array().cast(FOUND)).otherwise(F.array(one)))
 
-    return F.aggregate(F.array_sort(order), start, step, lambda state: state["kept"])
+    return _each(F.array_sort(order), F.struct(F.lit(-1).alias("last"), F.lit(0).alias("strength")), step)
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -38,7 +38,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
                      r"([A-Za-z0-9+/_-]{16,})")
 _VALUE = re.compile("[A-Za-z0-9+/_-]{16,}")
-_MENTION = re.compile(r"[^\W_]*[0-9@](?:[^\s\"'<>|,;]*[^\W_])?")
+#: It begins where letters or digits do, so a long run without a digit is read once.
+_MENTION = re.compile(r"(?:(?<![^\W_])[^\W_]*[0-9@]|@)(?:[^\s\"'<>|,;]*[^\W_])?")
 #: A number in groups, between which spaces and brackets may stand.
 _GROUPED = re.compile(r"(?<![^\W_])\(?[0-9]{2,5}(?:\)[ ]?|[ ]\(?|[./-])[0-9]{2,5}(?:[ ./-][0-9]{2,5}){1,4}(?![^\W_]|[.@/-][^\W_])")
 
@@ -164,10 +165,10 @@ def marginals(model: SkipChain, scores: np.ndarray, pairs: list[tuple[int, int]]
     """Loopy belief propagation: each mention's label probabilities."""
     n = len(scores)
     links = np.array([(i, i + 1) for i in range(n - 1)] + pairs, int).reshape(-1, 2)
-    table = np.exp(np.concatenate([np.broadcast_to(model.chain, (n - 1, *model.chain.shape)),
-                                   np.broadcast_to(model.skip, (len(pairs), *model.skip.shape))]))
+    chain, skip = np.exp(model.chain), np.exp(model.skip)
     source, target = np.concatenate([links[:, 0], links[:, 1]]), np.concatenate([links[:, 1], links[:, 0]])
-    table = np.concatenate([table, table.transpose(0, 2, 1)])
+    # links of one kind stand together and share a table: chain, skip, then both backwards
+    cuts = np.cumsum([max(n - 1, 0), len(pairs), max(n - 1, 0)])
     back = np.roll(np.arange(len(source)), len(links))
     messages = np.zeros((len(source), scores.shape[1]))
     for _ in range(rounds if len(links) else 0):
@@ -175,7 +176,8 @@ def marginals(model: SkipChain, scores: np.ndarray, pairs: list[tuple[int, int]]
         np.add.at(belief, target, messages)
         outgoing = belief[source] - messages[back]
         outgoing = np.exp(outgoing - outgoing.max(axis=1, keepdims=True))
-        fresh = np.log(np.einsum("ek,ekj->ej", outgoing, table) + 1e-300)
+        fresh = np.concatenate([part @ step for part, step in zip(np.split(outgoing, cuts), (chain, skip, chain.T, skip.T))])
+        fresh = np.log(fresh + 1e-300)
         messages = 0.5 * messages + 0.5 * (fresh - fresh.max(axis=1, keepdims=True))
     belief = scores.copy()
     np.add.at(belief, target, messages)

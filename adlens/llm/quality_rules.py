@@ -151,8 +151,8 @@ def _best_condition(rows: DataFrame, thresholds: dict[str, list[float]]) -> tupl
     return best
 
 
-def learn(rows: DataFrame, key: str = "doc_id", poor: str = "poor", precision: float = 0.95, most_rules: int = 8,
-          most_conditions: int = 3, least_rows: int = 5, cuts: int = 32) -> list[Rule]:
+def learn(rows: DataFrame, key: str = "doc_id", poor: str = "poor", precision: float = 0.95,
+          least_rows: int = 5, cuts: int = 32) -> list[Rule]:
     """Learn rules for poor documents from ``COUNTS`` and the flag ``poor``.
 
     Two thirds of the rows grow the rules; the others prune them and decide
@@ -174,10 +174,10 @@ def learn(rows: DataFrame, key: str = "doc_id", poor: str = "poor", precision: f
                                 for f, values in thresholds.items()}).persist()
     rules: list[Rule] = []
     left = binned
-    while len(rules) < most_rules:
+    while True:
         rule: Rule = ()
         covered = left.where("_grow")
-        while len(rule) < most_conditions:
+        while True:
             _, condition, p, n = _best_condition(covered, thresholds)
             if condition is None or p < least_rows:
                 break
