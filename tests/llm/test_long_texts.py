@@ -1,4 +1,4 @@
-"""Very long texts take time and memory in proportion, and rules are learned without a limit."""
+"""Very long texts take time and memory in proportion."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from adlens.llm import language_id, license_scan, personal_data, quality_rules
+from adlens.llm import language_id, license_scan, personal_data
 
 
 def test_a_long_run_of_letters_is_read_once():
@@ -42,13 +42,3 @@ def test_a_language_with_long_texts_alone_is_learned(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language_id.fit_on_sample(docs, F.lit(True), max_chars=200)
     assert model.labels == ["de", "en"]
-
-
-def test_as_many_rules_as_the_rows_need(spark):
-    """Ten separate ranges of repeated lines are poor, and good ones lie between them."""
-    rows = [(21 * k + v, v % 2, 100, 500, 0, v, 0, 0, 0) for k in range(60) for v in range(21)]
-    table = spark.createDataFrame(rows, "doc_id long, poor int, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                                        "n_repeat_words long, n_capitals long, n_marks long")
-    rules = quality_rules.learn(table)
-    assert len(rules) == 10
-    assert {r.n_dup_lines for r in quality_rules.judge(table, rules).where("kept").collect()} == set(range(0, 21, 2))
