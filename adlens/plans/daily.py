@@ -42,15 +42,15 @@ def read_snapshot(spark: SparkSession, root: str, day: str) -> tuple[DataFrame,
     return tags, ids
 
 
-def history_before(spark: SparkSession, folder: str, root: str, day: str) -> tuple[DataFrame, DataFrame]:
+def history_before(spark: SparkSession, folder: str, root: str, day: str) -> tuple[DataFrame, DataFrame, bool]:
     """The profiles that day ``day`` starts from: the snapshot stored under
-    ``root`` for the day before, else the imported ``profile_history``."""
+    ``root`` for the day before (True), else the imported ``profile_history``."""
     before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
     if before in stored_snapshots(spark, root):
-        return read_snapshot(spark, root, before)
+        return *read_snapshot(spark, root, before), True
     decoded = profiles.decode_profiles(table(spark, folder, "profile_history"))
     return (decoded.select("profile_id", SNAP, F.explode("tags").alias("tag", "weight")),
-            decoded.select("profile_id", F.explode("ids").alias("id")))
+            decoded.select("profile_id", F.explode("ids").alias("id")), False)
 
 
 def stored_snapshots(spark: SparkSession, root: str) -> set[str]:
@@ -66,7 +66,8 @@ def advance_profiles(spark: SparkSession, folder: str, today: DataFrame, root: s
     stored, so the next day starts without them.  Storing a day again gives the
     same profiles, as it starts from the day before.
     """
-    merged, pairs = profiles.daily_profiles(today, *history_before(spark, folder, root, day), day)
+    tags, ids, stored = history_before(spark, folder, root, day)
+    merged, pairs = profiles.daily_profiles(today, tags, ids, day, disjoint=stored)
     if floor is not None:
         merged, pairs = profiles.drop_expired(merged, pairs, floor)
     store_snapshot(merged, pairs, root, day)
@@ -109,7 +110,7 @@ def backfill_profiles(tagged: DataFrame, root: str) -> DataFrame:
         else:
             hist_tags, hist_ids = read_snapshot(spark, root, prev)
         today = tagged.where(F.col(DAY) == F.lit(day).cast("date"))
-        merged, pairs = profiles.daily_profiles(today, hist_tags, hist_ids, day)
+        merged, pairs = profiles.daily_profiles(today, hist_tags, hist_ids, day, disjoint=True)
         store_snapshot(merged, pairs, root, day)
         prev = day
     return read_snapshot(spark, root, days[-1])[0].drop(SNAP)

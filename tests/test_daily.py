@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -88,3 +89,22 @@ def test_a_new_json_report_takes_the_place_of_the_old(spark, sf0001):
     report = tempfile.mkdtemp(dir=os.path.dirname(spark.conf.get("spark.adlens.workDir")))
     first = sorted(map(str, jobs.region_counts_json_export(spark, sf0001, report).collect()))
     assert first and sorted(map(str, jobs.region_counts_json_export(spark, sf0001, report).collect())) == first
+
+
+def test_stored_profiles_merge_when_a_later_day_links_them(spark, folder):
+    rows = [(DAYS[0], "D", ["D", "E"], ["x"]), (DAYS[0], "F", ["F", "G"], ["x"]), (DAYS[0], "Q", ["Q"], ["q"]),
+            (DAYS[1], "E", ["E", "G"], ["y"]), (DAYS[2], "G", ["G", "A"], ["y"])]
+    tagged = spark.createDataFrame(rows, "log_day date, primary_id string, ids array<string>, tags array<string>")
+    root = f"{folder}/backfill"
+    a = 0.92
+    assert _weights(daily.backfill_profiles(tagged, root)) == {("A", "x"): 2 * a ** 2, ("A", "y"): a + 1, ("Q", "q"): a ** 2}
+    ids = [{(r.id, r.profile_id) for r in daily.read_snapshot(spark, root, f"2026-03-{d}")[1].collect()} for d in (14, 15)]
+    assert ids == [{(i, "D") for i in "DEFG"} | {("Q", "Q")}, {(i, "A") for i in "ADEFG"} | {("Q", "Q")}]
+
+
+def test_a_day_is_read_without_the_other_days(spark):
+    tagged = jobs._tagged_by_day(_tagged(spark))
+    assert tagged.count() == 5
+    day = tagged.where("log_day = '2026-03-14'")
+    assert day.count() == 2
+    assert re.search(r"PartitionFilters: \[[^\]]*log_day", day._jdf.queryExecution().toString())

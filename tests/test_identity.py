@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from adlens.operators.identity import connected_components, hub_ids, resolve_identities
+from pyspark.sql import functions as F
+
+from adlens.operators import identity
+from adlens.operators.identity import connected_components, hub_ids, link_ids, resolve_identities
 
 
 def _labels(spark, edges, vertices):
@@ -83,3 +86,20 @@ def test_a_hub_joins_like_any_other_id(spark):
     plain = sorted(connected_components(edges).collect())
     assert sorted(connected_components(edges, hub_edges=20).collect()) == plain
     assert {r.component for r in plain if r.id < "0300"} == {"0000"}
+
+
+def test_profiles_are_named_by_their_smallest_id(spark):
+    pairs = [("d", "d"), ("d", "c"), ("c", "x"), ("b", "b"), ("z", "y")] + [("m", f"m{i}") for i in range(100)]
+    frame = spark.createDataFrame(pairs, "src string, dst string")
+    want = {"d": "c", "c": "c", "x": "c", "b": "b", "z": "y", "y": "y", "m": "m"} | {f"m{i}": "m" for i in range(100)}
+    for hub_edges in (1000, 20):
+        got = link_ids(frame, hub_edges).collect()
+        assert len(got) == len(want) and {r.id: r.profile_id for r in got} == want
+
+
+def test_ids_with_the_same_code_stay_apart(spark, monkeypatch):
+    code = identity._code
+    # the first seed gives every id the same code
+    monkeypatch.setattr(identity, "_code", lambda id_, seed: code(id_, seed) if seed else F.lit(7).cast("bigint"))
+    frame = spark.createDataFrame([("a", "b"), ("c", "c")], "src string, dst string")
+    assert {r.id: r.profile_id for r in link_ids(frame).collect()} == {"a": "a", "b": "a", "c": "c"}
