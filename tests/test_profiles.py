@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,23 @@ def test_encode_rejects_separator(spark):
         P.encode_profiles(tags, ids)
 
 
+def test_aggregate_counts_every_row_of_a_profile(spark):
+    tagged = spark.createDataFrame([("a", ["x", "y"]), ("a", ["x", "y"]), ("b", ["x", None]), ("c", []), ("d", None),
+                                    ("unlinked", ["x"]), (None, ["x"])], "primary_id string, tags array<string>")
+    users = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), (None, "n")], "id string, profile_id string")
+    got = {(r.profile_id, r.tag): r.weight for r in P.aggregate_profiles(tagged, users).collect()}
+    assert got == {("a", "x"): 3.0, ("a", "y"): 2.0, ("a", None): 1.0}
+
+
+def test_aggregate_shuffles_single_tags_once(spark):
+    tagged = spark.createDataFrame([("a", ["x", "y"])], "primary_id string, tags array<string>")
+    users = spark.createDataFrame([("a", "a")], "id string, profile_id string")
+    plan = P.aggregate_profiles(tagged, users)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(re.sub(r"#\d+", "", k) for k in keys) == ["id", "primary_id", "profile_id, tag"]
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def test_merge_example(spark):
     today = spark.createDataFrame([("a1", ["a1"], ["a", "c"]), ("a1", ["a1"], ["c"])],
                                   "primary_id string, ids array<string>, tags array<string>")
